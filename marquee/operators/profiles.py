@@ -49,3 +49,26 @@ def person_profiles(people: DataFrame, credits: DataFrame, ratings: DataFrame) -
 
 
 PROFILE_FIELDS = ["primary_name", "birth_year", "death_year", "total_movies", "top3_movies", "collaborators"]
+
+
+def top_actor_report(
+    credits: DataFrame, ratings: DataFrame, titles: DataFrame, people: DataFrame, k: int = 10, best: int = 3
+) -> DataFrame:
+    """(rank, nconst, primary_name, total_movies, best_titles[]) for the ``k``
+    people with the most acting credits.
+
+    The ``k`` people are chosen first; only their credits are ranked, through
+    a join with the ``k``-row list (a bounded broadcast).
+    """
+    top = credit_ops.top_actors(credits, k)
+    chosen = F.broadcast(top.select("nconst"))
+    their_credits = credits.join(chosen, "nconst", "left_semi")
+    names = rankings.top_title_names_by_actor(their_credits, ratings, titles, k=best)
+    report = (
+        top.join(F.broadcast(names), "nconst", "left")
+        .join(people.select("nconst", "primary_name"), "nconst", "left")
+    )
+    return report.select(
+        "rank", "nconst", "primary_name", "total_movies",
+        F.coalesce(F.col("names"), F.array().cast("array<string>")).alias("best_titles"),
+    )

@@ -64,6 +64,35 @@ FROM ids LEFT JOIN bio USING (nconst) LEFT JOIN cnt USING (nconst) LEFT JOIN bes
 """
 
 
+def top_actor_best_titles(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Report on the ``k`` busiest actors: name, acting credit count and the
+    names of their three best-rated titles."""
+    return profiles.top_actor_report(
+        catalog.credits(spark, root), catalog.ratings(spark, root),
+        catalog.titles(spark, root), catalog.people(spark, root), k=k,
+    )
+
+
+TOP_ACTOR_BEST_TITLES_SQL = f"""
+WITH cnt AS (
+  SELECT nconst, count(*) AS total_movies FROM title_principals p WHERE {_ACTING} GROUP BY nconst
+), top AS (
+  SELECT CAST(row_number() OVER (ORDER BY total_movies DESC, nconst) AS BIGINT) AS rank, nconst, total_movies
+  FROM cnt ORDER BY total_movies DESC, nconst LIMIT 10
+), cand AS (
+  SELECT p.nconst, p.tconst, b.primary_title,
+         row_number() OVER (PARTITION BY p.nconst ORDER BY r.average_rating DESC, p.tconst) AS pos
+  FROM title_principals p JOIN title_ratings r ON p.tconst = r.tconst
+  JOIN title_basics b ON p.tconst = b.tconst WHERE {_ACTING}
+), best AS (
+  SELECT nconst, list(primary_title ORDER BY pos) AS best_titles FROM cand WHERE pos <= 3 GROUP BY nconst
+)
+SELECT top.rank, top.nconst, n.primary_name, top.total_movies,
+       coalesce(best.best_titles, []::VARCHAR[]) AS best_titles
+FROM top LEFT JOIN best USING (nconst) LEFT JOIN name_basics n USING (nconst)
+"""
+
+
 def person_profiles_table(spark: SparkSession, root: str) -> DataFrame:
     return profiles.person_profiles(
         catalog.people(spark, root), catalog.credits(spark, root), catalog.ratings(spark, root)

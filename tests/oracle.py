@@ -56,9 +56,11 @@ def assert_same(df, con, sql: str, ordered: bool = False) -> int:
     cols, expected = rows_of_duck(con, sql)
     assert list(df.columns) == list(cols), (df.columns, cols)
     got = rows_of_spark(df)
-    if not ordered:
-        got = sorted(got, key=_key)
-        expected = sorted(expected, key=_key)
+    if ordered:
+        # Rows must arrive in position order; the first column is the position.
+        assert [r[0] for r in got] == list(range(1, len(got) + 1))
+    got = sorted(got, key=_key)
+    expected = sorted(expected, key=_key)
     assert len(got) == len(expected), (len(got), len(expected))
     for a, b in zip(got, expected):
         assert a == b, (a, b)
