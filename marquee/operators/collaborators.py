@@ -1,11 +1,13 @@
 """Co-star relations built from credits.
 
-Every relation here is a self-join of credits on tconst. A title holds at most
-a handful of credit positions, so the join fans out per title by a bounded
-factor and tconst is not skewed. Person-level results are skewed instead (one
-host can hold a large share of all credits), so pairs are reduced on the
-(person, partner) key, which spreads a busy person over many tasks, before
-anything is grouped per person.
+Every relation pairs people credited on the same title. A title's cast is
+bounded by its credit positions, so each title's credits are collected into
+one array (one shuffle on tconst, with a partial aggregate per task) and the
+pairs are formed inside that array: no self-join, and a fan-out per title
+bounded by the square of its cast. Person-level results are skewed instead
+(one host can hold a large share of all credits), so pairs are reduced on
+the (person, partner) key, which spreads a busy person over many tasks,
+before anything is grouped per person.
 """
 
 from __future__ import annotations
@@ -17,18 +19,26 @@ from marquee.operators.credits import acting_credits
 from marquee.operators.ordering import top_k
 
 
-def _credit_pairs(credit_rows: DataFrame) -> DataFrame:
-    """(nconst, collaborator) for ordered pairs of credit rows on one title,
-    self pairs included; one row per pair of rows."""
-    a = credit_rows.select("tconst", "nconst")
-    b = credit_rows.select("tconst", F.col("nconst").alias("collaborator"))
-    return a.join(b, "tconst")
+def _casts(credit_rows: DataFrame, distinct: bool) -> DataFrame:
+    """(tconst, cast[]): the people of each title, as a set or with repeats."""
+    collect = F.collect_set if distinct else F.collect_list
+    return credit_rows.groupBy("tconst").agg(collect("nconst").alias("cast"))
+
+
+def _credit_pairs(credit_rows: DataFrame, distinct: bool = False) -> DataFrame:
+    """(tconst, nconst, collaborator) for ordered pairs of cast entries on one
+    title, self pairs included; with repeats unless ``distinct``."""
+    casts = _casts(credit_rows, distinct)
+    one = casts.select("tconst", "cast", F.explode("cast").alias("nconst"))
+    return one.select("tconst", "nconst", F.explode("cast").alias("collaborator"))
 
 
 def collaborator_pairs(credits: DataFrame) -> DataFrame:
     """(nconst, collaborator): ordered pairs of different people acting on one
     title, one row per pair of acting credit rows (a multiset)."""
     pairs = _credit_pairs(acting_credits(credits))
+    # Entries of one person never pair with each other, which also removes
+    # the pairing of a credit row with itself.
     return pairs.where(F.col("nconst") != F.col("collaborator")).select("nconst", "collaborator")
 
 
@@ -45,12 +55,11 @@ def collaborator_bags(credits: DataFrame) -> DataFrame:
 def collaborator_sets(credits: DataFrame, acting_only: bool = True) -> DataFrame:
     """(nconst, collaborators[]): distinct co-stars, sorted; empty when alone.
 
-    The credits are reduced to distinct (tconst, nconst) before pairing, and
-    the pairs to distinct (nconst, partner) before collecting.
+    Casts are collected as sets before pairing, and the pairs reduced to
+    distinct (nconst, partner) before collecting.
     """
     rows = acting_credits(credits) if acting_only else credits.select("tconst", "nconst")
-    rows = rows.distinct()
-    pairs = _credit_pairs(rows).select(
+    pairs = _credit_pairs(rows, distinct=True).select(
         "nconst",
         F.when(F.col("collaborator") != F.col("nconst"), F.col("collaborator")).alias("other"),
     ).distinct()
@@ -61,8 +70,7 @@ def collaborator_sets(credits: DataFrame, acting_only: bool = True) -> DataFrame
 
 def costar_counts(credits: DataFrame) -> DataFrame:
     """(nconst, costars): number of distinct co-stars of each actor (0 when alone)."""
-    rows = acting_credits(credits).distinct()
-    pairs = _credit_pairs(rows).select(
+    pairs = _credit_pairs(acting_credits(credits), distinct=True).select(
         "nconst",
         F.when(F.col("collaborator") != F.col("nconst"), F.col("collaborator")).alias("other"),
     ).distinct()
@@ -78,11 +86,11 @@ def most_connected_actors(credits: DataFrame, k: int = 10) -> DataFrame:
 
 def shared_title_counts(credits: DataFrame) -> DataFrame:
     """(nconst_a, nconst_b, shared_titles) for unordered actor pairs, a < b."""
-    rows = acting_credits(credits).distinct()
-    a = rows.select("tconst", F.col("nconst").alias("nconst_a"))
-    b = rows.select("tconst", F.col("nconst").alias("nconst_b"))
-    pairs = a.join(b, "tconst").where(F.col("nconst_a") < F.col("nconst_b"))
-    return pairs.groupBy("nconst_a", "nconst_b").agg(F.count(F.lit(1)).alias("shared_titles"))
+    pairs = _credit_pairs(acting_credits(credits), distinct=True)
+    pairs = pairs.where(F.col("nconst") < F.col("collaborator"))
+    return pairs.groupBy(F.col("nconst").alias("nconst_a"), F.col("collaborator").alias("nconst_b")).agg(
+        F.count(F.lit(1)).alias("shared_titles")
+    )
 
 
 def frequent_costar_pairs(credits: DataFrame, k: int = 10) -> DataFrame:
