@@ -103,3 +103,17 @@ def test_vote_log_feeds_rating_update(spark, data_dir, feed_parts):
     _same(logged, expected)
     folders = [d for d in os.listdir(f"{run}/log") if d.startswith("period=")]
     assert folders and all(len(d) == len("period=2026-03-06T00-10") for d in folders)
+
+
+def test_application_outputs_agree_with_batch(spark, data_dir):
+    from marquee.plans import streams
+
+    root = f"{data_dir}/sf0.001"
+    report = {r.output: r.rows for r in streams.vote_stream_app(spark, root).collect()}
+    whole = spark.read.parquet(f"{root}/vote_stream.parquet")
+    valid = batch_votes.valid_votes(whole).count()
+    assert report["votes"] == valid
+    assert report["log"] == valid
+    assert report["quarantine"] == batch_votes.rejected_lines(whole).count()
+    assert report["top3"] == streams.stream_top_titles(spark, root).count()
+    assert report["trending"] == streams.stream_trending(spark, root).count()
