@@ -113,3 +113,17 @@ def test_no_python_or_cartesian_work(spark, data_dir, job):
     plan = _plan(job(spark, f"{data_dir}/sf0.001"))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "PythonUDF"):
         assert bad not in plan
+
+
+def test_profile_json_carries_the_profile(spark, data_dir):
+    import json
+
+    from marquee.plans import tables
+
+    root = f"{data_dir}/sf0.001"
+    exported = {r.nconst: json.loads(r.json) for r in tables.person_profile_json(spark, root).collect()}
+    profiles = {r.nconst: r.asDict() for r in tables.person_profiles_table(spark, root).collect()}
+    assert exported.keys() == profiles.keys()
+    for key, record in exported.items():
+        expected = {k: v for k, v in profiles[key].items() if k != "nconst"}
+        assert record == expected
