@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import line_index, mixing, packing, quality, simhash, token_files
+from marquee.llm import lattice, line_index, mixing, packing, passages, quality, routing, simhash, surrogates, token_files
 from marquee.workspace import new_run_dir
 
 SEQUENCE_TOKENS = 2048
@@ -27,6 +27,31 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def personal_data_replaced(spark: SparkSession, root: str) -> DataFrame:
+    """All documents, with surrogates in the place of personal data."""
+    key = os.environ.get("SURROGATE_KEY", "rotate this key for each release")
+    return surrogates.replace_personal_data(_table(spark, root, "documents"), key)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors to each one whose id is divisible by 100."""
+    return routing.nearest_vectors(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector's links at cosine 0.9 or more, and its group."""
+    return lattice.vector_groups(_table(spark, root, "embeddings"), min_cosine=0.9)
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its bytes, how many lie in strings of 200 that occur elsewhere, and a digest of the rest."""
+    kept = passages.without_repeats(_table(spark, root, "documents"), width=200, keep_first=False)
+    return kept.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def frequent_lines_removed(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its lines, how many were dropped as frequent, and a digest of the rest."""
     docs = _table(spark, root, "documents").select("doc_id", "text")

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.workspace import new_run_dir
@@ -24,6 +24,12 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def is_direction(vector: Column) -> Column:
+    """True for vectors that have a direction: not null, not all zero, every component finite."""
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    return F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
+
+
 def in_blocks(items: DataFrame, key: str, spread: str, size: int) -> DataFrame:
     """Split the rows of frequent keys so that no task needs a whole group.
 
@@ -49,7 +55,7 @@ def in_blocks(items: DataFrame, key: str, spread: str, size: int) -> DataFrame:
 
 
 def runs(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """The rows of each key in turn, from batches sorted by the (integer) keys."""
+    """The rows of each key that has two or more, from batches sorted by the (integer) keys."""
     held = None
     for batch in batches:
         batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
@@ -58,9 +64,10 @@ def runs(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFr
         values = batch[keys].to_numpy()
         starts = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1).tolist()]
         for start, end in zip(starts, starts[1:], strict=False):
-            yield batch.iloc[start:end]
+            if end - start > 1:
+                yield batch.iloc[start:end]
         held = batch.iloc[starts[-1]:]
-    if held is not None and len(held):
+    if held is not None and len(held) > 1:
         yield held
 
 
