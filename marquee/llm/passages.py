@@ -34,22 +34,28 @@ from marquee.llm.staging import staged
 _PIECE = 32
 _SUFFIX_BYTES = 1 << 21  # sorted at once
 _MANY = 4096  # segments of an anchor that one task compares
-_ALL = -1
+_ALL = 1 << 30
 _DOC = "doc_id long, mark long"
 
 
+def _hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each string of ``width`` bytes."""
+    h, span = data.astype(np.uint64) + np.uint64(1), 1
+    while span < width:
+        step = min(span, width - span)
+        h = h[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * span) + h[step:]
+        h ^= h >> np.uint64(29)
+        span += step
+    return h * np.uint64(0xBF58476D1CE4E5B9)
+
+
 def segments(data: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The segments of a text: anchor hash, segment hash, and the first and
     last start of their strings."""
     if len(data) < width:
         return (np.zeros(0, np.int64),) * 4
     piece = min(_PIECE, 1 << (width.bit_length() - 1))
-    h, span = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1), 1
-    while span < piece:
-        h = h[:-span] * np.uint64(0x9E3779B97F4A7C15 + 2 * span) + h[span:]
-        h ^= h >> np.uint64(29)
-        span *= 2
-    h *= np.uint64(0xBF58476D1CE4E5B9)
+    h = _hashes(np.frombuffer(data, np.uint8), piece)
     # The smallest hash of each string; of equal ones the last.
     low = np.uint64(0xFFFFFFFF)
     least = (h & ~low) | (low - np.arange(len(h), dtype=np.uint64))
@@ -68,14 +74,16 @@ def segments(data: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return h[at].view(np.int64), whole.view(np.int64), first, last
 
 
-def string_ranks(data: np.ndarray, width: int) -> np.ndarray:
-    """The place of each ``width``-byte string of ``data`` in sorted order; equal strings rank alike."""
-    rank, span = data.astype(np.int64), 1
-    while span < width:
-        step = min(span, width - span)
-        _, rank = np.unique(rank[:-step] * (int(rank.max()) + 1) + rank[step:], return_inverse=True)
-        span += step
-    return rank
+def repeated_ranks(data: bytes, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the strings at ``starts`` may be repeated, and the place of
+    these in sorted order; equal strings rank alike."""
+    hashes = _hashes(np.frombuffer(data, np.uint8), width)[starts]
+    order = np.argsort(hashes)
+    same = np.diff(hashes[order]) == 0
+    held = np.sort(order[np.append(same, False) | np.append(False, same)])
+    strings = [data[i:i + width] for i in starts[held].tolist()]
+    places = {string: k for k, string in enumerate(sorted(set(strings)))}
+    return held, np.fromiter(map(places.__getitem__, strings), np.int64, len(strings))
 
 
 def has_previous(rank: np.ndarray, position: np.ndarray) -> np.ndarray:
@@ -87,7 +95,7 @@ def has_previous(rank: np.ndarray, position: np.ndarray) -> np.ndarray:
     order = np.lexsort((position, rank))
     found = np.zeros(len(rank), bool)
     for suffixes in (order, order[::-1]):
-        place = np.append(position[suffixes], -1)  # the last entry ends every search
+        place = np.append(position[suffixes], np.iinfo(np.int64).min)  # the last entry ends every search
         near = np.arange(len(suffixes)) - 1
         while (far := place[near] >= place[:-1]).any():
             near[far] = near[near[far]]
@@ -101,17 +109,17 @@ def _compare(group: pd.DataFrame, width: int, keep_first: bool) -> pd.DataFrame:
     group = group.sort_values(["doc_id", "mark", "start"], na_position="last")
     sizes = group["bytes"].map(len).to_numpy()
     ends = np.cumsum(sizes)
-    data = np.frombuffer(b"".join(group["bytes"]), np.uint8)
     counts = sizes - width + 1
     row = np.repeat(np.arange(len(group)), counts)
     number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = (ends - sizes)[row] + number
-    rank = string_ranks(data, width)[at]
-    repeated = has_previous(rank, np.arange(len(at)))
+    held, rank = repeated_ranks(b"".join(group["bytes"]), (ends - sizes)[row] + number, width)
+    repeated = has_previous(rank, held)
     if not keep_first:
-        repeated |= has_previous(rank, np.arange(len(at))[::-1])
-    row, number = row[repeated], number[repeated]
-    return group[["doc_id", "mark", "gram", "segment"]].iloc[row].assign(number=number)
+        repeated |= has_previous(rank, -held)
+    row, number = row[held[repeated]], number[held[repeated]]
+    begins = np.append(True, (np.diff(row) != 0) | (np.diff(number) != 1))[: len(row)]
+    ends = np.append(begins[1:], True)[: len(row)]
+    return group[["doc_id", "mark", "gram", "segment"]].iloc[row[begins]].assign(first=number[begins], last=number[ends])
 
 
 def _filed(docs: DataFrame, width: int) -> DataFrame:
@@ -119,18 +127,35 @@ def _filed(docs: DataFrame, width: int) -> DataFrame:
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, data in zip(batch["doc_id"], batch["data"], strict=True):
+            docs, sizes, marks, parts = batch["doc_id"].astype("Int64"), [], [], [np.zeros((4, 0), np.int64)]
+            for data in batch["data"]:
                 gram, segment, first, _ = segments(data, width)
-                _, at, n = np.unique(np.stack([gram, segment]), axis=1, return_index=True, return_counts=True)
-                yield pd.DataFrame({"doc_id": doc_id, "mark": zlib.crc32(data), "gram": gram[at], "segment": segment[at], "start": first[at],
-                                    "n": np.minimum(n, 2)}).astype({"doc_id": "Int64"})
+                places = defaultdict(list)
+                for k, key in enumerate(zip(gram.tolist(), segment.tolist(), strict=True)):
+                    places[key].append(k)
+                at = np.array([p[0] for p in places.values()], np.int64)
+                parts.append(np.stack([gram[at], segment[at], first[at], [min(len(p), 2) for p in places.values()]]) if len(at) else parts[0])
+                sizes.append(len(at))
+                marks.append(zlib.crc32(data))
+            gram, segment, first, n = np.concatenate(parts, axis=1)
+            row = np.repeat(np.arange(len(batch)), sizes)
+            yield pd.DataFrame({"doc_id": docs.array[row], "mark": np.array(marks, np.int64)[row], "gram": gram, "segment": segment, "start": first, "n": n})
+
+    return docs.select("doc_id", "data").mapInPandas(file, f"{_DOC}, gram long, segment long, start long, n int")
+
 
-    return docs.mapInPandas(file, f"{_DOC}, gram long, segment long, start long, n int")
+def _with(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` with what was found for them."""
+    found = found.withColumnsRenamed({"doc_id": "of", "mark": "of_mark"})
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("mark") == F.col("of_mark")), "left")
 
 
 def repeated_strings(docs: DataFrame, width: int, keep_first: bool) -> DataFrame:
-    """(doc_id, mark, gram, segment, number) of the strings to remove at the first
-    place where a document has the segment; the number ``_ALL`` stands for every one."""
+    """(doc_id, mark, gram, segment, first, last): the strings to remove, by their
+    numbers, at the first place where a document has the segment.
+
+    ``docs`` always joins in the same form, so that Spark shuffles the texts once.
+    """
     filed = _filed(docs, width)
     place = F.struct("doc_id", "mark", "start")
     grams = staged(
@@ -139,25 +164,24 @@ def repeated_strings(docs: DataFrame, width: int, keep_first: bool) -> DataFrame
     )
     found = staged(filed.join(grams, "gram"), "repeated-anchors")
     key = ["doc_id", "mark", "gram", "segment"]
-    whole = found.where("alike").where(~place.eqNullSafe(F.col("first")) if keep_first else F.lit(True)).select(*key, F.lit(_ALL).alias("number"))
-    open_ = found.where("not alike").groupBy("doc_id", "mark").agg(F.collect_list(F.struct("gram", "segment", "many")).alias("open"))
-    texts = docs.withColumn("mark", F.crc32("data")).join(
-        open_.withColumnsRenamed({"doc_id": "of", "mark": "of_mark"}), F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("mark") == F.col("of_mark"))
-    ).select("doc_id", "mark", "data", "open")
+    whole = found.where("alike").where(~place.eqNullSafe(F.col("first")) if keep_first else F.lit(True)).select(*key, F.lit(0).alias("first"), F.lit(_ALL).alias("last"))
+    wanted = found.where("not alike").groupBy("doc_id", "mark").agg(F.collect_list(F.struct("gram", "segment", "many")).alias("open"))
+    texts = _with(docs, wanted).where("open is not null").select("doc_id", "mark", "data", "open.gram", "open.segment", "open.many")
     schema = f"{_DOC}, gram long, segment long, start long, many boolean, bytes binary"
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, mark, data, wanted in batch.itertuples(index=False):
-                wanted = {(w["gram"], w["segment"]): w["many"] for w in wanted}
+            for doc_id, mark, data, *wanted in batch.itertuples(index=False):
+                grams, parts, many = (x.tolist() for x in wanted)
+                wanted = dict(zip(zip(grams, parts, strict=True), many, strict=True))
                 for gram, segment, first, last in zip(*(x.tolist() for x in segments(data, width)), strict=True):
                     many = wanted.pop((gram, segment), None)  # only the first place in the text
                     if many is not None:
                         rows.append((doc_id, mark, gram, segment, first, many, data[first:last + width]))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")]).astype({"doc_id": "Int64"})
 
-    cuts = staged(texts.mapInPandas(cut, schema), "segments")
+    cuts = texts.mapInPandas(cut, schema)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -170,15 +194,17 @@ def repeated_strings(docs: DataFrame, width: int, keep_first: bool) -> DataFrame
         if held is not None and len(held):
             yield _compare(held, width, keep_first)
 
-    few = cuts.where("not many").repartition("gram").sortWithinPartitions("gram").mapInPandas(compare, f"{_DOC}, gram long, segment long, number int")
+    few = cuts.where("not many").repartition("gram").sortWithinPartitions("gram").mapInPandas(
+        compare, f"{_DOC}, gram long, segment long, first int, last int"
+    )
     strings = cuts.where("many").select(*key, "start", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - width)).alias("number"))
     strings = strings.withColumn("string", F.substring("bytes", F.col("number") + 1, F.lit(width))).select(
         *key, "number", F.struct("doc_id", "mark", F.col("start") + F.col("number")).alias("place"),
         F.xxhash64("string").alias("x"), F.xxhash64(F.lit(1), "string").alias("y"),
     )
-    again = staged(strings.groupBy("x", "y").agg(F.count("*").alias("n"), F.min("place").alias("first")).where("n > 1").drop("n"), "repeated-strings")
+    again = strings.groupBy("x", "y").agg(F.count("*").alias("n"), F.min("place").alias("first")).where("n > 1").drop("n")
     many = strings.join(again, ["x", "y"]).where(~F.col("place").eqNullSafe(F.col("first")) if keep_first else F.lit(True))
-    return whole.union(few).union(many.select(*key, "number"))
+    return whole.union(few).union(many.select(*key, F.col("number").alias("first"), F.col("number").alias("last")))
 
 
 def without_repeats(docs: DataFrame, width: int = 200, keep_first: bool = True) -> DataFrame:
@@ -192,26 +218,28 @@ def without_repeats(docs: DataFrame, width: int = 200, keep_first: bool = True)
     other than doc_id and text are not read.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8").alias("data"))
-    remove = repeated_strings(docs, width, keep_first).groupBy(F.col("doc_id").alias("of"), F.col("mark").alias("of_mark")).agg(
-        F.collect_list(F.struct("gram", "segment", "number")).alias("remove")
+    docs = docs.withColumn("mark", F.crc32("data"))
+    remove = repeated_strings(docs, width, keep_first).groupBy("doc_id", "mark").agg(
+        F.collect_list(F.struct("gram", "segment", "first", "last")).alias("remove")
     )
-    found = docs.join(remove, F.col("doc_id").eqNullSafe(F.col("of")) & (F.crc32("data") == F.col("of_mark")), "left").select("doc_id", "data", "remove")
+    found = _with(docs, remove).select("doc_id", "data", "remove.gram", "remove.segment", "remove.first", "remove.last")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame(
-                [(doc_id, len(data), *_remaining(data, remove, width, keep_first)) for doc_id, data, remove in batch.itertuples(index=False)],
+                [(doc_id, len(data), *_remaining(data, remove, width, keep_first)) for doc_id, data, *remove in batch.itertuples(index=False)],
                 columns=["doc_id", "n_bytes", "spans", "kept"],
             ).astype({"doc_id": "Int64"})
 
     return found.mapInPandas(cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
 
 
-def _remaining(data: bytes, remove: list | None, width: int, keep_first: bool) -> tuple[list[dict], bytes]:
+def _remaining(data: bytes, remove: list[np.ndarray | None], width: int, keep_first: bool) -> tuple[list[dict], bytes]:
     """The removed runs of a text, and the bytes that remain."""
-    strings: dict[tuple[int, int], list[int]] = defaultdict(list)
-    for r in remove if remove is not None else []:
-        strings[r["gram"], r["segment"]].append(r["number"])
+    strings = defaultdict(list)
+    if remove[0] is not None:
+        for gram, segment, *numbers in zip(*(x.tolist() for x in remove), strict=True):
+            strings[gram, segment].append(numbers)
     starts, seen = np.zeros(len(data) + 1, np.int64), {}
     gram, segment, first, last = (x.tolist() for x in segments(data, width))
     for key, a, b in zip(zip(gram, segment, strict=True), first, last, strict=True):
@@ -219,10 +247,8 @@ def _remaining(data: bytes, remove: list | None, width: int, keep_first: bool) -
         if again and not keep_first:
             starts[seen[key][0]:seen[key][1] + 1] = 1
         seen.setdefault(key, (a, b))
-        if again or strings.get(key) == [_ALL]:
-            starts[a:b + 1] = 1
-        elif key in strings:
-            starts[a + np.array(strings[key])] = 1
+        for x, y in [(0, _ALL)] if again else strings.get(key, ()):
+            starts[a + x:min(a + y, b) + 1] = 1
     begin = np.flatnonzero(starts)
     cover = np.zeros(len(data) + 2, np.int64)
     np.add.at(cover, begin + 1, 1)
