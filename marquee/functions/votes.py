@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 VOTE_LINE_TRIM = " \t\r"
 
 # A trimmed valid line: title id, one or more tabs, a decimal score.
-VOTE_LINE_PATTERN = r"^(tt[0-9]+)\t+([0-9]+(?:\.[0-9]+)?)$"
+VOTE_LINE_PATTERN = r"^(tt[0-9]+)\t+([0-9]+(?:\.[0-9]+)?)\z"
 
 
 def trimmed_line(line: Column | str = "line") -> Column:

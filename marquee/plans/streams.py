@@ -20,17 +20,14 @@ from marquee.streaming.sinks import run_to_end
 from marquee.workspace import new_run_dir
 
 
-def _feed(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return feeds.read_vote_feed(spark, catalog.table_path(root, catalog.VOTE_FEED),
-                                max_files_per_trigger=max_files_per_trigger)
+def _feed(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.read_vote_feed(spark, catalog.table_path(root, catalog.VOTE_FEED))
 
 
-def replay_panes(spark: SparkSession, root: str, run: str | None = None,
-                 lateness: str = feeds.DEFAULT_LATENESS) -> DataFrame:
+def replay_panes(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Stream the feed into per-minute panes and return the final panes."""
     run = run or new_run_dir(spark, "panes")
-    votes = feeds.valid_votes(_feed(spark, root), lateness)
-    run_to_end(jobs.start_panes(votes, f"{run}/panes", f"{run}/_checkpoint"))
+    run_to_end(jobs.start_panes(_feed(spark, root), f"{run}/panes", f"{run}/_checkpoint"))
     return jobs.read_panes(spark, f"{run}/panes")
 
 
@@ -38,8 +35,13 @@ def ingest_vote_stream(spark: SparkSession, root: str, run: str | None = None) -
     """Parse the feed into typed votes stamped with their minute, quarantining
     malformed lines; returns the landed votes."""
     run = run or new_run_dir(spark, "ingest")
-    for q in jobs.start_ingest(_feed(spark, root), f"{run}/votes", f"{run}/quarantine", f"{run}/_checkpoint"):
-        run_to_end(q)
+    return ingest_feed(_feed(spark, root), run)
+
+
+def ingest_feed(feed: DataFrame, run: str) -> DataFrame:
+    """Land a feed's votes and malformed lines below ``run``; returns the landed votes."""
+    spark = feed.sparkSession
+    run_to_end(jobs.start_ingest(feed, f"{run}/votes", f"{run}/quarantine", f"{run}/_checkpoint"))
     return jobs.read_landed_votes(spark, f"{run}/votes").select("seq", "tconst", "score", "ts", "minute")
 
 
@@ -62,8 +64,7 @@ def stream_vote_log(spark: SparkSession, root: str, run: str | None = None) -> D
     """Log every valid vote into one folder per ten-minute period; returns
     the logged rows with their period end."""
     run = run or new_run_dir(spark, "vote-log")
-    votes = feeds.valid_votes(_feed(spark, root))
-    run_to_end(jobs.start_vote_log(votes, f"{run}/log", f"{run}/_checkpoint"))
+    run_to_end(jobs.start_vote_log(_feed(spark, root), f"{run}/log", f"{run}/_checkpoint"))
     return jobs.read_vote_log(spark, f"{run}/log")
 
 
@@ -169,25 +170,13 @@ WHERE c.n > coalesce(p.n, 0)
 
 
 def vote_stream_app(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
-    """Replay the feed through the live application (landing, quarantine,
-    period log, panes) and report what each output holds:
-    (output, rows)."""
+    """Replay the feed through the live application and return the rankings it
+    published: (output, window_end, rank, tconst, primary_title, avg_score, n),
+    where output is ``top3`` or ``trending``."""
     run = run or new_run_dir(spark, "vote-app")
-    for q in jobs.start_vote_app(_feed(spark, root), run, trigger=None):
-        run_to_end(q)
+    run_to_end(jobs.start_vote_app(_feed(spark, root), catalog.titles(spark, root), run, trigger=None))
     out = jobs.AppOutputs(run)
-    panes = jobs.read_panes(spark, out.panes)
-    titles = catalog.titles(spark, root)
-    parts = {
-        "votes": jobs.read_landed_votes(spark, out.votes),
-        "quarantine": spark.read.parquet(out.quarantine),
-        "log": jobs.read_vote_log(spark, out.log),
-        "top3": views.top_titles(panes, titles, 3),
-        "trending": views.trending(panes, titles, 15),
-    }
-    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
-              for name, df in parts.items()]
-    report = counts[0]
-    for c in counts[1:]:
-        report = report.unionByName(c)
-    return report
+    top3, trending = (jobs.read_published(spark, folder) for folder in (out.top3, out.trending))
+    return top3.select(F.lit("top3").alias("output"), "*", F.lit(None).cast("bigint").alias("n")).unionByName(
+        trending.select(F.lit("trending").alias("output"), "*"), allowMissingColumns=True
+    )

@@ -38,7 +38,7 @@ def log_rows(votes: DataFrame, period: str = PERIOD) -> DataFrame:
     """(period, tconst, score, minute) rows of the log for stamped votes."""
     end = period_end("ts", period)
     return votes.select(
-        F.date_format(end, PERIOD_FORMAT).alias("period"),
+        F.date_format(F.to_utc_timestamp(end, F.current_timezone()), PERIOD_FORMAT).alias("period"),
         "tconst",
         "score",
         F.date_trunc("minute", "ts").alias("minute"),

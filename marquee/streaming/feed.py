@@ -1,73 +1,44 @@
 """The vote feed as a stream.
 
-A feed is a folder that receives files of (seq, ts, line) rows. Lines are
-parsed with the same rules as in batch; no line, however malformed, can stop
-a query. Redelivered lines repeat their seq and ts, so de-duplication keeps
-each seq within the watermark: its state is evicted once event time has
-moved ``lateness`` past a line, which bounds the state.
+A feed is a folder that receives files of (seq, ts, line) rows. Redelivered
+lines repeat their seq and ts. A feed without sequence numbers has a null seq,
+and then no line is a copy of another.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.votes import is_valid_vote_line, vote_score, vote_tconst
 from marquee.schemas import VOTE_FEED_SCHEMA
 
-# How late a vote may arrive (event time behind the newest seen) and still count.
-DEFAULT_LATENESS = "1 hour"
+# How many feed files one batch takes in at most.
+FILES_PER_BATCH = 1000
 
 
 def read_vote_feed(
-    spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the feed files under ``path`` with the declared feed schema.
 
-    ``path`` is a folder of feed files, or a single feed file (then its folder
-    is watched for that file name only).
+    ``path`` is a folder of feed files or a single file, in any file system.
     """
-    reader = spark.readStream.schema(VOTE_FEED_SCHEMA).format(fmt)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" not in path and os.path.isfile(path):
-        folder, name = os.path.split(path)
-        return reader.option("pathGlobFilter", name).load(folder)
-    return reader.load(path)
-
+    reader = spark.readStream.schema(VOTE_FEED_SCHEMA).format(fmt).option("maxFilesPerTrigger", max_files_per_trigger)
+    # A pattern that only this name matches reads a single file as well as a folder.
+    path = path.rstrip("/")
+    return reader.load(f"{path[:-1]}[{path[-1]}]")
 
-def read_socket_feed(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """A live text feed over a socket, stamped with its arrival time.
-
-    A socket carries no sequence number and cannot be replayed after a
-    restart; land it with ``jobs.start_ingest`` and run the other queries on
-    the landed files.
-    """
-    lines = (
-        spark.readStream.format("socket").option("host", host).option("port", port)
-        .option("includeTimestamp", "true").load()
-    )
-    return lines.select(
-        F.lit(None).cast("bigint").alias("seq"), F.col("timestamp").alias("ts"), F.col("value").alias("line")
-    )
 
+def stamp_arrival(lines: DataFrame) -> DataFrame:
+    """Bare lines as a feed: no sequence number, and the time of arrival."""
+    return lines.select(F.lit(None).cast("bigint").alias("seq"), F.current_timestamp().alias("ts"), "line")
 
-def unique_lines(feed: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Each seq once, within the watermark."""
-    return feed.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["seq"])
-
-
-def valid_votes(feed: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """(seq, ts, tconst, score) of well-formed lines, each seq once."""
-    parsed = feed.where(is_valid_vote_line("line")).select(
-        "seq", "ts", vote_tconst("line").alias("tconst"), vote_score("line").alias("score")
-    )
-    return unique_lines(parsed, lateness)
 
+def read_socket_feed(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """A live text feed over a socket.
 
-def rejected_lines(feed: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """(seq, ts, line) of malformed lines, verbatim, each seq once."""
-    bad = feed.where(~is_valid_vote_line("line")).select("seq", "ts", "line")
-    return unique_lines(bad, lateness)
+    A socket can't be replayed after a restart; ``jobs.start_vote_app`` reads
+    it over a single connection.
+    """
+    lines = spark.readStream.format("socket").option("host", host).option("port", port).load()
+    return stamp_arrival(lines.withColumnRenamed("value", "line"))

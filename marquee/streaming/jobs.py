@@ -1,11 +1,10 @@
 """Streaming jobs over the vote feed.
 
-Each ``start_*`` function starts a query and returns its handle. With
-``trigger=None`` a query processes what the feed holds and stops (a replay);
-with an interval such as ``"60 seconds"`` it keeps running. Every query has
-its own checkpoint folder and restarts from it without losing or repeating
-output: file sinks commit through their metadata log, and changelog sinks
-rewrite a replayed batch in place.
+Each ``start_*`` function takes a feed of (seq, ts, line) rows, starts one
+query and returns its handle. With ``trigger=None`` a query processes what the
+feed holds and stops (a replay); with an interval such as ``"60 seconds"`` it
+keeps running. Every query has its own checkpoint folder and restarts from it
+without losing or repeating output.
 """
 
 from __future__ import annotations
@@ -14,39 +13,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from marquee.functions.votes import is_valid_vote_line
+from marquee.operators.votes import parse_votes
 from marquee.sources import vote_log
-from marquee.streaming import feed as feeds
 from marquee.streaming import panes as pane_ops
-from marquee.streaming.sinks import read_changelog, start_changelog, trigger_options
-
-LANDED_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("tconst", T.StringType()),
-    T.StructField("score", T.DoubleType()),
-    T.StructField("minute", T.TimestampType()),
-])
-
-
-def _file_sink(df: DataFrame, fmt: str, out: str, checkpoint: str, trigger: str | None, **options):
-    writer = (
-        df.writeStream.format(fmt).outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .options(**options)
-        .trigger(**trigger_options(trigger))
-    )
-    return writer
+from marquee.streaming import views
+from marquee.streaming.sinks import replace_batch, start_batches
+
+_LANDED = "seq bigint, ts timestamp, tconst string, score double, minute timestamp, batch bigint"
+_REJECTED = "seq bigint, ts timestamp, line string, batch bigint"
 
 
-def start_archive(feed: DataFrame, out: str, checkpoint: str, trigger: str | None = "60 seconds",
-                  lateness: str = feeds.DEFAULT_LATENESS) -> StreamingQuery:
-    """Append each batch's raw lines, once per seq and exactly as received,
-    as text files to one archive folder."""
-    lines = feeds.unique_lines(feed, lateness).select("line")
-    return _file_sink(lines, "text", out, checkpoint, trigger, lineSep="\n").start(out)
+def start_archive(feed: DataFrame, out: str, checkpoint: str, trigger: str | None = "60 seconds") -> StreamingQuery:
+    """Archive each batch's raw lines, once per seq and exactly as received, as text files."""
+    return start_batches(
+        feed, lambda lines, batch: replace_batch(lines.select("line"), out, batch, "text", lineSep="\n"), checkpoint, trigger
+    )
 
 
 def read_archive(spark: SparkSession, out: str) -> DataFrame:
@@ -54,54 +38,53 @@ def read_archive(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(out).select(F.col("value").alias("line"))
 
 
-def start_ingest(feed: DataFrame, votes_out: str, quarantine_out: str, checkpoint: str,
-                 trigger: str | None = None, lateness: str = feeds.DEFAULT_LATENESS) -> list[StreamingQuery]:
-    """Land the parsed votes (seq, ts, tconst, score, minute) as Parquet and
-    the malformed lines (seq, ts, line) in a separate quarantine folder."""
-    votes = feeds.valid_votes(feed, lateness).withColumn("minute", F.date_trunc("minute", "ts"))
-    bad = feeds.rejected_lines(feed, lateness)
-    return [
-        _file_sink(votes, "parquet", votes_out, f"{checkpoint}/votes", trigger).start(votes_out),
-        _file_sink(bad, "parquet", quarantine_out, f"{checkpoint}/quarantine", trigger).start(quarantine_out),
-    ]
+def _land(lines: DataFrame, batch: int, votes_out: str, quarantine_out: str) -> None:
+    votes = parse_votes(lines).withColumn("minute", F.date_trunc("minute", "ts"))
+    replace_batch(votes, votes_out, batch)
+    replace_batch(lines.where(~is_valid_vote_line("line")).select("seq", "ts", "line"), quarantine_out, batch)
+
+
+def start_ingest(feed: DataFrame, votes_out: str, quarantine_out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Land the parsed votes (seq, ts, tconst, score, minute) and, in a folder of
+    their own, the malformed lines (seq, ts, line), from one pass over the feed."""
+    return start_batches(feed, lambda lines, batch: _land(lines, batch, votes_out, quarantine_out), checkpoint, trigger)
 
 
 def read_landed_votes(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(LANDED_SCHEMA).parquet(out)
+    return spark.read.schema(_LANDED).parquet(out).drop("batch")
 
 
-def stream_landed_votes(spark: SparkSession, out: str) -> DataFrame:
-    """The landed votes as a stream, for queries that run behind the ingest."""
-    return spark.readStream.schema(LANDED_SCHEMA).parquet(out)
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(_REJECTED).parquet(out).drop("batch")
 
 
-def start_vote_log(votes: DataFrame, out: str, checkpoint: str, trigger: str | None = None,
-                   period: str = vote_log.PERIOD) -> StreamingQuery:
-    """Write stamped votes into one folder per period, named by its end."""
-    rows = vote_log.log_rows(votes, period)
-    options = {k: v for k, v in vote_log.LOG_OPTIONS.items()}
-    return _file_sink(rows, "csv", out, checkpoint, trigger, **options).partitionBy("period").start(out)
+def _log(lines: DataFrame, batch: int, out: str, period: str) -> None:
+    rows = vote_log.log_rows(parse_votes(lines), period)
+    replace_batch(rows, out, batch, "csv", by=("period",), **vote_log.LOG_OPTIONS)
 
 
-def read_vote_log(spark: SparkSession, out: str, period_minutes: int = 10) -> DataFrame:
-    """(period_end, tconst, score, minute) rows of a vote log."""
-    logged = vote_log.scan_vote_logs(spark, out)
-    return logged.select(
-        F.window("minute", f"{period_minutes} minutes").end.alias("period_end"), "tconst", "score", "minute"
-    )
+def start_vote_log(feed: DataFrame, out: str, checkpoint: str, trigger: str | None = None, period: str = vote_log.PERIOD) -> StreamingQuery:
+    """Write stamped votes into one folder per period, named by its end."""
+    return start_batches(feed, lambda lines, batch: _log(lines, batch, out, period), checkpoint, trigger)
 
 
-def start_panes(votes: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Keep per-minute, per-title vote counts and sums; changes land in ``out``.
+def read_vote_log(spark: SparkSession, out: str) -> DataFrame:
+    """(period_end, tconst, score, minute) rows of a vote log; the folder names give the period's end."""
+    logged = vote_log.scan_vote_logs(spark, out, keep_period=True)
+    end = F.from_utc_timestamp(F.to_timestamp(F.col("period").cast("string"), vote_log.PERIOD_FORMAT), F.current_timezone())
+    return logged.select(end.alias("period_end"), "tconst", "score", "minute")
 
-    ``votes`` must carry a watermark on ts.
-    """
-    return start_changelog(pane_ops.minute_panes(votes), out, checkpoint, trigger)
+
+def start_panes(feed: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Write each batch's vote counts and sums per minute and title."""
+    return start_batches(
+        feed, lambda lines, batch: replace_batch(pane_ops.minute_panes(parse_votes(lines)), out, batch), checkpoint, trigger
+    )
 
 
 def read_panes(spark: SparkSession, out: str) -> DataFrame:
-    """The current (minute, tconst, n, total) panes of a pane changelog."""
-    return read_changelog(spark, out, pane_ops.PANE_KEYS, schema=pane_ops.PANE_SCHEMA)
+    """The (minute, tconst, n, total) panes of all batches together."""
+    return pane_ops.add_up(spark.read.schema(pane_ops.PANE_SCHEMA).parquet(out))
 
 
 @dataclass
@@ -110,44 +93,48 @@ class AppOutputs:
 
     root: str
 
-    @property
-    def votes(self) -> str:
-        return f"{self.root}/votes"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
-
-    @property
-    def log(self) -> str:
-        return f"{self.root}/log"
+    def __post_init__(self) -> None:
+        for name in ("votes", "quarantine", "log", "panes", "top3", "trending", "checkpoint"):
+            setattr(self, name, f"{self.root}/{name}")
 
-    @property
-    def panes(self) -> str:
-        return f"{self.root}/panes"
 
-    @property
-    def checkpoints(self) -> str:
-        return f"{self.root}/_checkpoints"
+def _publish(lines: DataFrame, batch: int, out: AppOutputs, titles: DataFrame) -> None:
+    """Rank the windows anew that hold votes of this batch.
 
-
-def start_vote_app(feed: DataFrame, root: str, trigger: str | None = "60 seconds",
-                   lateness: str = feeds.DEFAULT_LATENESS) -> list[StreamingQuery]:
-    """The live application: one feed drives the period log, the per-minute
-    top three and the trending titles.
-
-    The feed is read once and landed (with its quarantine); the log and the
-    panes behind the rankings and trending run on the landed votes, so a
-    feed that cannot be replayed (a socket) is consumed by one query only.
+    A row without a title marks every window that was ranked, so that readers
+    know it even if nothing is left in it.
     """
+    spark = lines.sparkSession
+    minutes = parse_votes(lines).select(F.date_trunc("minute", "ts").alias("minute")).distinct().persist()
+    panes = read_panes(spark, out.panes)
+    for folder, touched, rank in (
+        (out.top3, views.window_ends(minutes, 10), lambda p: views.top_titles(p, titles, 3)),
+        (out.trending, views.period_ends(minutes, 15), lambda p: views.trending(p, titles, 15)),
+    ):
+        reach = 10 if folder == out.top3 else 30
+        near = panes.join(views.minutes_before(touched, reach), "minute", "left_semi")
+        ranked = rank(near).join(touched, "window_end", "left_semi")
+        replace_batch(ranked.unionByName(touched, allowMissingColumns=True), folder, batch)
+    minutes.unpersist()
+
+
+def read_published(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest ranking of every window."""
+    rows = spark.read.parquet(folder)
+    newest = rows.groupBy("window_end").agg(F.max("batch").alias("batch"))
+    return rows.join(newest, ["window_end", "batch"]).where("tconst is not null").drop("batch")
+
+
+def start_vote_app(feed: DataFrame, titles: DataFrame, root: str, trigger: str | None = "60 seconds") -> StreamingQuery:
+    """The live application: one query reads the feed once and keeps up the
+    landed votes and their quarantine, the period log, the per-minute top
+    three and the trending titles."""
     out = AppOutputs(root)
-    spark = feed.sparkSession
-    queries = start_ingest(feed, out.votes, out.quarantine, out.checkpoints + "/ingest", trigger, lateness)
-    if trigger is None:
-        for q in queries:
-            q.awaitTermination()
-    landed = stream_landed_votes(spark, out.votes)
-    queries.append(start_vote_log(landed, out.log, out.checkpoints + "/log", trigger))
-    watermarked = landed.withWatermark("ts", lateness)
-    queries.append(start_panes(watermarked, out.panes, out.checkpoints + "/panes", trigger))
-    return queries
+
+    def write(lines: DataFrame, batch: int) -> None:
+        _land(lines, batch, out.votes, out.quarantine)
+        _log(lines, batch, out.log, vote_log.PERIOD)
+        replace_batch(pane_ops.minute_panes(parse_votes(lines)), out.panes, batch)
+        _publish(lines, batch, out, titles)
+
+    return start_batches(feed, write, out.checkpoint, trigger)

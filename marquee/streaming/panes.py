@@ -1,36 +1,27 @@
-"""Per-minute panes: the streaming state behind every windowed vote result.
+"""Per-minute panes: the sums behind every windowed vote result.
 
 A pane is one title's votes in one whole minute (UTC, epoch-aligned): their
 count ``n`` and score sum ``total``. Every window used by the views (ten
 minutes sliding by one, the 19-minute weighted mean, fifteen-minute periods)
-is a union of whole minutes, so it is a sum of panes. The stream therefore
-keeps one state row per (minute, title) instead of one per (window, title):
-a ten-minute window sliding by a minute would hold every vote ten times.
-Panes older than the watermark are evicted.
+is a union of whole minutes, so it is a sum of panes. Each batch writes the
+panes of its own votes, and readers add them up, so late votes count too.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-PANE = "1 minute"
-
-PANE_SCHEMA = T.StructType([
-    T.StructField("minute", T.TimestampType()),
-    T.StructField("tconst", T.StringType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("total", T.DoubleType()),
-    T.StructField("batch", T.LongType()),
-])
-
-PANE_KEYS = ("minute", "tconst")
+PANE_SCHEMA = "minute timestamp, tconst string, n bigint, total double, batch bigint"
 
 
 def minute_panes(votes: DataFrame) -> DataFrame:
-    """(minute, tconst, n, total) from watermarked (ts, tconst, score) votes."""
-    grouped = votes.groupBy(F.window("ts", PANE).alias("pane"), "tconst").agg(
+    """(minute, tconst, n, total) of (ts, tconst, score) votes."""
+    return votes.groupBy(F.date_trunc("minute", "ts").alias("minute"), "tconst").agg(
         F.count(F.lit(1)).alias("n"), F.sum("score").alias("total")
     )
-    return grouped.select(F.col("pane.start").alias("minute"), "tconst", "n", "total")
+
+
+def add_up(panes: DataFrame) -> DataFrame:
+    """One pane for each minute and title, from the panes of all batches."""
+    return panes.groupBy("minute", "tconst").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))

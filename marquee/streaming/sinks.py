@@ -1,22 +1,21 @@
-"""Running streaming queries and an exactly-once changelog sink.
-
-A changelog query runs an aggregation in update mode: every trigger emits the
-current value of each key that changed. ``foreachBatch`` writes those rows to
-``<out>/batch=<id>``, replacing that folder if the batch is replayed after a
-failure, so each batch id is written exactly once. The current table is the
-newest row per key; windows that never close (the end of a finished feed)
-are complete too, because update mode does not wait for the watermark.
+"""Running streaming queries whose batches count every line once, however late.
+
+No state is kept in the stream. Each batch drops the copies within itself and
+the lines that earlier batches took in, which a table of sequence numbers by
+hour tells; copies share their time, so only the batch's own hours are read.
+Every output of a batch goes to a folder of its own, which a replay after a
+failure replaces.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-BATCH_COL = "batch"
+_SEEN = "seq bigint, ts timestamp, hour bigint, batch bigint"
 
 
 def trigger_options(trigger: str | None) -> dict:
@@ -24,38 +23,40 @@ def trigger_options(trigger: str | None) -> dict:
     return {"availableNow": True} if trigger is None else {"processingTime": trigger}
 
 
-def start_changelog(
-    df: DataFrame, out: str, checkpoint: str, trigger: str | None = None, name: str | None = None
+def replace_batch(rows: DataFrame, out: str, batch_id: int, fmt: str = "parquet", by: tuple[str, ...] = (), **options) -> None:
+    """Write one batch's rows below ``out``, replacing those of an earlier attempt."""
+    writer = rows.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").options(**options).partitionBy(*by, "batch").format(fmt).save(out)
+
+
+def _unseen(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """The lines of a batch that no earlier batch had, each once."""
+    numbered = batch.where("seq is not null").dropDuplicates(["seq", "ts"]).withColumn("hour", F.floor(F.unix_seconds("ts") / 3600))
+    hours = [r["hour"] for r in numbered.select("hour").distinct().collect()]  # one row for each hour
+    before = batch.sparkSession.read.schema(_SEEN).parquet(seen).where(F.col("hour").isin(hours) & (F.col("batch") != batch_id))
+    new = numbered.join(before.select("hour", "seq"), ["hour", "seq"], "left_anti")
+    return new.select(*batch.columns).union(batch.where("seq is null"))
+
+
+def start_batches(
+    feed: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
-    """Start an update-mode query whose changed rows land in ``out``."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/{BATCH_COL}={batch_id}")
-
-    writer = (
-        df.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger_options(trigger))
-    )
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
-
-
-def read_changelog(spark: SparkSession, out: str, keys: Sequence[str], schema=None) -> DataFrame:
-    """The current table of a changelog: the newest row of every key.
-
-    An aggregate on the keys; each key's rows from all batches meet in one
-    task, which keeps only the one of the highest batch id.
-    """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    rows = reader.parquet(out)
-    values = [c for c in rows.columns if c not in set(keys) | {BATCH_COL}]
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
-    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    """Start a query that hands each batch's new lines to ``write(lines, batch_id)``."""
+    seen, spark = f"{checkpoint}/seen", feed.sparkSession
+    empty = spark.createDataFrame([], _SEEN)
+    empty.write.mode("append").partitionBy("hour", "batch").parquet(seen)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        lines = _unseen(batch, seen, batch_id).persist()
+        write(lines, batch_id)
+        numbered = lines.where("seq is not null").select("seq", "ts", F.floor(F.unix_seconds("ts") / 3600).alias("hour"))
+        replace_batch(numbered, seen, batch_id, by=("hour",))
+        lines.unpersist()
+        batch.unpersist()
+
+    query = feed.writeStream.foreachBatch(each).option("checkpointLocation", f"{checkpoint}/query")
+    return query.trigger(**trigger_options(trigger)).start()
 
 
 def run_to_end(query: StreamingQuery) -> None:

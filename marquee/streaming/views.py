@@ -27,6 +27,29 @@ def _expand(panes: DataFrame, size_minutes: int) -> DataFrame:
     ).withColumn("window_end", _plus_minutes("minute", F.col("j")))
 
 
+def window_ends(minutes: DataFrame, size_minutes: int) -> DataFrame:
+    """(window_end): the windows sliding by a minute that hold any of these minutes."""
+    ends = F.explode(F.sequence(F.lit(1), F.lit(size_minutes)))
+    return minutes.select("minute", ends.alias("j")).select(_plus_minutes("minute", F.col("j")).alias("window_end")).distinct()
+
+
+def _period_end(minute: str, period_minutes: int) -> Column:
+    seconds = period_minutes * 60
+    return F.timestamp_seconds(F.floor(F.unix_seconds(minute) / seconds) * seconds + seconds)
+
+
+def period_ends(minutes: DataFrame, period_minutes: int) -> DataFrame:
+    """(window_end): the periods of these minutes, and the ones after, which compare with them."""
+    end = _period_end("minute", period_minutes)
+    return minutes.select(F.explode(F.array(end, _plus_minutes(end, period_minutes))).alias("window_end")).distinct()
+
+
+def minutes_before(ends: DataFrame, reach: int) -> DataFrame:
+    """(minute): all minutes up to ``reach`` before these window ends."""
+    back = F.explode(F.sequence(F.lit(1), F.lit(reach)))
+    return ends.select("window_end", back.alias("j")).select(_plus_minutes("window_end", -F.col("j")).alias("minute")).distinct()
+
+
 def sliding_avg(panes: DataFrame, size_minutes: int = 10) -> DataFrame:
     """(window_end, tconst, avg_score): mean score per title over windows of
     ``size_minutes`` ending at every whole minute."""
@@ -50,11 +73,17 @@ def weighted_avg(panes: DataFrame, span_minutes: int = 19) -> DataFrame:
     )
 
 
-def rank_per_window(scores: DataFrame, k: int = 3, extra: tuple[str, ...] = ()) -> DataFrame:
-    """(window_end, rank, tconst, *extra, avg_score): the best ``k`` per window."""
+def rank_per_window(scores: DataFrame, k: int = 3) -> DataFrame:
+    """(window_end, rank, tconst, avg_score): the best ``k`` per window."""
     w = Window.partitionBy("window_end").orderBy(F.desc("avg_score"), F.asc("tconst"))
     ranked = scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("window_end", F.col("rank").cast("bigint").alias("rank"), "tconst", *extra, "avg_score")
+    return ranked.select("window_end", F.col("rank").cast("bigint").alias("rank"), "tconst", "avg_score")
+
+
+def _named(ranked: DataFrame, titles: DataFrame) -> DataFrame:
+    """Names for the few titles that were ranked."""
+    named = ranked.join(titles.select("tconst", "primary_title"), "tconst")
+    return named.select("window_end", "rank", "tconst", "primary_title", "avg_score")
 
 
 def top_ids(panes: DataFrame, k: int = 3, size_minutes: int = 10) -> DataFrame:
@@ -68,21 +97,18 @@ def top_titles(panes: DataFrame, titles: DataFrame, k: int = 3, size_minutes: in
     Panes of unknown ids are dropped before windowing, so they take no place.
     """
     known = panes.join(titles.select("tconst"), "tconst", "left_semi")
-    scores = sliding_avg(known, size_minutes).join(titles.select("tconst", "primary_title"), "tconst")
-    return rank_per_window(scores, k, extra=("primary_title",))
+    return _named(rank_per_window(sliding_avg(known, size_minutes), k), titles)
 
 
 def top_titles_weighted(panes: DataFrame, titles: DataFrame, k: int = 3, span_minutes: int = 19) -> DataFrame:
     """The ``k`` best known titles per minute by the triangular weighted mean."""
     known = panes.join(titles.select("tconst"), "tconst", "left_semi")
-    scores = weighted_avg(known, span_minutes).join(titles.select("tconst", "primary_title"), "tconst")
-    return rank_per_window(scores, k, extra=("primary_title",))
+    return _named(rank_per_window(weighted_avg(known, span_minutes), k), titles)
 
 
 def period_counts(panes: DataFrame, period_minutes: int = 15) -> DataFrame:
     """(window_end, tconst, n): votes per title in tumbling periods."""
-    seconds = period_minutes * 60
-    end = F.timestamp_seconds(F.floor(F.unix_seconds("minute") / seconds) * seconds + seconds)
+    end = _period_end("minute", period_minutes)
     return panes.groupBy(end.alias("window_end"), "tconst").agg(F.sum("n").alias("n"))
 
 

@@ -57,7 +57,7 @@ def _same(a, b):
 def test_panes_restart_equals_batch(spark, data_dir, feed_parts):
     run = _replay_in_two_runs(
         spark, feed_parts,
-        lambda f, run: [jobs.start_panes(feeds.valid_votes(f), f"{run}/panes", f"{run}/ck")],
+        lambda f, run: [jobs.start_panes(f, f"{run}/panes", f"{run}/ck")],
     )
     streamed = views.sliding_avg(jobs.read_panes(spark, f"{run}/panes"))
     whole = spark.read.parquet(f"{data_dir}/sf0.001/vote_stream.parquet")
@@ -71,12 +71,12 @@ def test_panes_restart_equals_batch(spark, data_dir, feed_parts):
 def test_ingest_restart_neither_loses_nor_repeats(spark, data_dir, feed_parts):
     run = _replay_in_two_runs(
         spark, feed_parts,
-        lambda f, run: jobs.start_ingest(f, f"{run}/votes", f"{run}/quarantine", f"{run}/ck"),
+        lambda f, run: [jobs.start_ingest(f, f"{run}/votes", f"{run}/quarantine", f"{run}/ck")],
     )
     whole = spark.read.parquet(f"{data_dir}/sf0.001/vote_stream.parquet")
     landed = jobs.read_landed_votes(spark, f"{run}/votes")
     _same(landed.select("seq", "ts", "tconst", "score"), batch_votes.valid_votes(whole).select("seq", "ts", "tconst", "score"))
-    _same(spark.read.parquet(f"{run}/quarantine"), batch_votes.rejected_lines(whole))
+    _same(jobs.read_quarantine(spark, f"{run}/quarantine"), batch_votes.rejected_lines(whole))
 
 
 def test_archive_keeps_lines_verbatim_once(spark, data_dir, feed_parts):
@@ -92,7 +92,7 @@ def test_archive_keeps_lines_verbatim_once(spark, data_dir, feed_parts):
 def test_vote_log_feeds_rating_update(spark, data_dir, feed_parts):
     run = _replay_in_two_runs(
         spark, feed_parts,
-        lambda f, run: [jobs.start_vote_log(feeds.valid_votes(f), f"{run}/log", f"{run}/ck")],
+        lambda f, run: [jobs.start_vote_log(f, f"{run}/log", f"{run}/ck")],
     )
     logged = jobs.read_vote_log(spark, f"{run}/log")
     whole = spark.read.parquet(f"{data_dir}/sf0.001/vote_stream.parquet")
@@ -105,15 +105,36 @@ def test_vote_log_feeds_rating_update(spark, data_dir, feed_parts):
     assert folders and all(len(d) == len("period=2026-03-06T00-10") for d in folders)
 
 
-def test_application_outputs_agree_with_batch(spark, data_dir):
-    from marquee.plans import streams
-
-    root = f"{data_dir}/sf0.001"
-    report = {r.output: r.rows for r in streams.vote_stream_app(spark, root).collect()}
-    whole = spark.read.parquet(f"{root}/vote_stream.parquet")
-    valid = batch_votes.valid_votes(whole).count()
-    assert report["votes"] == valid
-    assert report["log"] == valid
-    assert report["quarantine"] == batch_votes.rejected_lines(whole).count()
-    assert report["top3"] == streams.stream_top_titles(spark, root).count()
-    assert report["trending"] == streams.stream_trending(spark, root).count()
+def test_application_publishes_the_batch_rankings(spark, data_dir, feed_parts):
+    """Delivered last to first, so half of all votes are late, and with copies after the restart."""
+    titles = spark.read.parquet(f"{data_dir}/sf0.001/title_basics.parquet")
+    late = [feed_parts[i] for i in (3, 1)] + [feed_parts[3].slice(0, 500), feed_parts[2], feed_parts[0]]
+    run, feed_dir = _fresh(), _fresh()
+    for parts in (late[:2], late[2:]):
+        for part in parts:
+            pq.write_table(part, os.path.join(feed_dir, f"part-{len(os.listdir(feed_dir)):03d}.parquet"))
+        feed = feeds.read_vote_feed(spark, f"file://{feed_dir}", max_files_per_trigger=1)
+        run_to_end(jobs.start_vote_app(feed, titles, run, trigger=None))
+    votes = batch_votes.valid_votes(spark.read.parquet(f"{data_dir}/sf0.001/vote_stream.parquet")).persist()
+    panes = votes.groupBy(F.date_trunc("minute", "ts").alias("minute"), "tconst").agg(F.count("*").alias("n"), F.sum("score").alias("total"))
+    out = jobs.AppOutputs(run)
+    rounded = lambda df: df.withColumn("avg_score", F.round("avg_score", 9))
+    top3 = jobs.read_published(spark, out.top3)
+    expected = views.top_titles(panes, titles, 3)
+    _same(rounded(top3).select(*expected.columns), rounded(expected))
+    trending = views.trending(panes, titles, 15)
+    _same(jobs.read_published(spark, out.trending).select(*trending.columns), trending)
+    _same(jobs.read_landed_votes(spark, out.votes).select(*votes.columns), votes)
+    assert jobs.read_vote_log(spark, out.log).count() == votes.count()
+
+
+def test_lines_without_number_are_never_copies(spark, data_dir):
+    folder, run = _fresh(), _fresh()
+    spark.read.parquet(f"{data_dir}/odd/vote_stream.parquet").select("line").limit(5000).write.mode("append").parquet(folder)
+    lines = spark.readStream.schema("line string").parquet(folder)
+    run_to_end(jobs.start_ingest(feeds.stamp_arrival(lines), f"{run}/votes", f"{run}/bad", f"{run}/ck"))
+    landed = jobs.read_landed_votes(spark, f"{run}/votes")
+    whole = spark.read.parquet(folder).withColumn("seq", F.lit(0)).withColumn("ts", F.lit(0))
+    _same(landed.select("tconst", "score"), batch_votes.parse_votes(whole).select("tconst", "score"))
+    assert landed.where("minute is null").count() == 0
+    assert jobs.read_quarantine(spark, f"{run}/bad").count() + landed.count() == 5000
