@@ -202,15 +202,16 @@ class LineIndex:
             self._maybe_frequent(lines).join(self.frequent, ["key", "check"]).where("doc_id < last")
             .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("key", "check")).alias("_drop"))
         )
-        kept = docs.drop("n_lines", "n_dropped")
-        lines = lines_of(F.col("text"))
+        columns = docs.drop("n_lines", "n_dropped").columns
+        rows = docs.select(F.struct(*columns).alias("row"))  # no name can clash with those used here
+        lines = lines_of(F.col("row.text"))
         stay = F.when(F.col("_drop").isNull(), lines).otherwise(
             F.filter(lines, lambda line: (F.char_length(line) < self.min_chars) | ~F.array_contains("_drop", _hashes(line_key(line))))
         )
         return (
-            kept.join(drop, kept["doc_id"].cast("long") == F.col("_id"), "left").withColumn("_stay", stay)
+            rows.join(drop, F.col("row.doc_id").cast("long") == F.col("_id"), "left").withColumn("_stay", stay)
             .select(
-                *[F.array_join("_stay", "\n").alias(c) if c == "text" else kept[c] for c in kept.columns],
+                *[F.array_join("_stay", "\n").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns],
                 F.size(lines).cast("long").alias("n_lines"), (F.size(lines) - F.size("_stay")).cast("long").alias("n_dropped"),
             )
         )

@@ -25,9 +25,9 @@ def token_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long") + 1
 
 
-def slice_of(seed: int) -> Column:
+def slice_of(seed: int, doc_id: str = "doc_id", text: str = "text") -> Column:
     """The slice of its source that a document falls into."""
-    return F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(SLICES)).cast("int")
+    return F.pmod(F.xxhash64(F.lit(seed), doc_id, text), F.lit(SLICES)).cast("int")
 
 
 def exponent(shares: DataFrame, max_repeats: float | None = None, entropy: float | None = None) -> float:
@@ -93,12 +93,13 @@ def mix(docs: DataFrame, max_repeats: float | None = None, entropy: float | None
     turns = staged(
         turns.groupBy("source", "slice").agg(
             F.sort_array(F.collect_list(F.struct("pass_no", F.floor(F.col("done") * blocks).cast("int").alias("block")))).alias("turns")
-        ).select(F.col("source").alias("_of"), F.col("slice").alias("_slice"), F.col("turns").alias("_turns")), "turns",
+        ).select(F.col("source").alias("of"), "slice", "turns"), "turns",
     )
-    kept = docs.drop("pass_no", "block", "place")
+    columns = docs.drop("pass_no", "block", "place").columns
+    rows = docs.select(F.struct(*columns).alias("row"))  # no name can clash with those used here
     return (
-        kept.join(turns, F.col("source").eqNullSafe(F.col("_of")) & (slice_of(seed) == F.col("_slice")))
-        .withColumn("_turn", F.explode("_turns"))
-        .select(*[kept[c] for c in kept.columns], "_turn.pass_no", "_turn.block",
-                F.xxhash64(F.lit(seed), "_turn.pass_no", "doc_id", "text").alias("place"))
+        rows.join(turns, F.col("row.source").eqNullSafe(F.col("of")) & (slice_of(seed, "row.doc_id", "row.text") == F.col("slice")))
+        .withColumn("turn", F.explode("turns"))
+        .select(*[F.col("row")[c].alias(c) for c in columns], "turn.pass_no", "turn.block",
+                F.xxhash64(F.lit(seed), "turn.pass_no", "row.doc_id", "row.text").alias("place"))
     )

@@ -164,10 +164,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .select("_a", "_b", F.struct("place", written_like(F.col("found"), F.col("kind"), F.col("new")).alias("new")).alias("change"))
         .groupBy("_a", "_b").agg(F.array_sort(F.collect_list("change")).getField("new").alias("_new"))
     )
-    between = F.split("text", PATTERN, -1)
+    between = F.split("row.text", PATTERN, -1)
     text = F.array_join(F.zip_with(between, "_new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = docs.where(concerned).select("*", *same_text).join(staged(changes, "changes"), ["_a", "_b"])
     columns = docs.columns
+    rows = docs.where(concerned).select(F.struct(*columns).alias("row"), *same_text)  # no name can clash with those used here
+    changed = rows.join(staged(changes, "changes"), ["_a", "_b"])
     return docs.where(~concerned).select(*columns, F.lit(0).alias("n_replaced")).union(
-        changed.select(*[text.alias(c) if c == "text" else c for c in columns], F.size("_new").alias("n_replaced"))
+        changed.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns], F.size("_new").alias("n_replaced"))
     )
