@@ -83,8 +83,7 @@ def cast_by_title(credits: DataFrame) -> DataFrame:
 def credit_cast_lists(credits: DataFrame) -> DataFrame:
     """(nconst, tconst, people[]): each credit with the full cast list of its title.
 
-    Both sides are keyed on tconst, so the join reuses the aggregation's
-    partitioning; a title's cast is bounded by its credit positions.
+    The list itself holds one entry for each credit, so it only has to be
+    unfolded; a title's cast is bounded by its credit positions.
     """
-    casts = cast_by_title(credits)
-    return credits.select("nconst", "tconst").join(casts, "tconst").select("nconst", "tconst", "people")
+    return cast_by_title(credits).select(F.explode("people").alias("nconst"), "tconst", "people")

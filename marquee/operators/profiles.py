@@ -1,24 +1,18 @@
 """Actor and person profiles: biography, credit count, best titles, co-stars.
 
-Each part is an aggregate keyed on nconst; the parts are combined with full
-outer joins on that key, so a person present in any part gets a row and
-missing parts stay null.
+Each part is an aggregate keyed on nconst. Everyone with best titles or
+co-stars has a credit count, so these join the counts, which keeps their
+partitioning; one full outer join then adds the biographies.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators import collaborators, credits as credit_ops, people as people_ops, rankings
 
 
-def _full_join(parts: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.join(b, "nconst", "full"), parts)
-
-
 def actor_profiles(people: DataFrame, credits: DataFrame, ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """(nconst, primary_name, birth_year, death_year, total_movies, top3_movies[]).
 
@@ -31,7 +25,7 @@ def actor_profiles(people: DataFrame, credits: DataFrame, ratings: DataFrame, ti
     best = rankings.top_title_names_by_actor(credits, ratings, titles, k=3).withColumnRenamed(
         "names", "top3_movies"
     )
-    return _full_join([bio, counts, best]).select(
+    return counts.join(best, "nconst", "left").join(bio, "nconst", "full").select(
         "nconst", "primary_name", "birth_year", "death_year", "total_movies", "top3_movies"
     )
 
@@ -43,7 +37,7 @@ def person_profiles(people: DataFrame, credits: DataFrame, ratings: DataFrame) -
     counts = credit_ops.credit_count_by_person(credits)
     best = rankings.top_titles_by_person(credits, ratings, k=3).withColumnRenamed("titles", "top3_movies")
     mates = collaborators.collaborator_sets(credits, acting_only=False)
-    return _full_join([bio, counts, best, mates]).select(
+    return counts.join(best, "nconst", "left").join(mates, "nconst", "left").join(bio, "nconst", "full").select(
         "nconst", "primary_name", "birth_year", "death_year", "total_movies", "top3_movies", "collaborators"
     )
 
@@ -64,10 +58,8 @@ def top_actor_report(
     chosen = F.broadcast(top.select("nconst"))
     their_credits = credits.join(chosen, "nconst", "left_semi")
     names = rankings.top_title_names_by_actor(their_credits, ratings, titles, k=best)
-    report = (
-        top.join(F.broadcast(names), "nconst", "left")
-        .join(people.select("nconst", "primary_name"), "nconst", "left")
-    )
+    known = people.select("nconst", "primary_name").join(chosen, "nconst", "left_semi")
+    report = top.join(F.broadcast(names), "nconst", "left").join(F.broadcast(known), "nconst", "left")
     return report.select(
         "rank", "nconst", "primary_name", "total_movies",
         F.coalesce(F.col("names"), F.array().cast("array<string>")).alias("best_titles"),

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import credits as ops
 from marquee.operators import people as people_ops
 from marquee.operators import titles as title_ops
+from marquee.operators.ordering import top_k
 from marquee.sources import catalog
 
-log = logging.getLogger(__name__)
-
 ACTING = "(category LIKE '%actor%' OR category LIKE '%actress%' OR category LIKE '%self%')"
 
 
@@ -75,13 +73,14 @@ FROM (SELECT nconst, count(*) AS total_movies FROM title_principals WHERE {ACTIN
 """
 
 
-def top_actors(spark: SparkSession, root: str, k: int = 10, report=log.info) -> DataFrame:
+def top_actors(spark: SparkSession, root: str, k: int = 10, report=print) -> DataFrame:
     """The ``k`` people with the most acting credits; reports how many act at all."""
-    credit_rows = catalog.credits(spark, root)
-    if report is not None:
-        actors = ops.actor_credit_counts(credit_rows).count()
-        report(f"people with an acting credit: {actors}")
-    return ops.top_actors(credit_rows, k)
+    actors = Observation()
+    counts = ops.actor_credit_counts(catalog.credits(spark, root)).observe(actors, F.count(F.lit(1)).alias("n"))
+    top = top_k(counts, [F.desc("total_movies"), F.asc("nconst")], k)
+    rows = top.collect()  # k rows; the same pass counts everyone
+    report(f"people with an acting credit: {actors.get['n']}")
+    return spark.createDataFrame(rows, top.schema).select("rank", "nconst", "total_movies")
 
 
 TOP_ACTORS_SQL = f"""

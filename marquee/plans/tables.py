@@ -7,10 +7,9 @@ existing target) and returns the table as read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.operators import keyed, profiles, titles as title_ops
-from marquee.sources import catalog
+from marquee.sources import catalog, staging
 from marquee.workspace import new_run_dir
 
 
@@ -150,11 +149,11 @@ FROM ({LOAD_TITLE_TABLE_SQL}) WHERE average_rating IS NOT NULL OR genres IS NOT
 
 
 def person_profile_json(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Every person profile as one JSON record, written as text lines
-    (``nconst<TAB>json``) and returned as read back."""
+    """Every person profile as one JSON record, written as JSON lines below
+    ``path`` and returned with its nconst from a staged table."""
     path = path or new_run_dir(spark, "profile-json")
     records = keyed.export_json(person_profiles_table(spark, root), "nconst", profiles.PROFILE_FIELDS)
-    records.select(F.concat_ws("\t", "nconst", "json").alias("value")).write.mode("errorifexists").text(path)
-    lines = spark.read.option("lineSep", "\n").text(path)
-    parts = F.split(F.col("value"), "\t", 2)
-    return lines.select(parts[0].alias("nconst"), parts[1].alias("json"))
+    staging.stage_table(records, f"{path}/records")
+    records = staging.read_staged(spark, f"{path}/records")
+    records.select("json").write.mode("errorifexists").text(f"{path}/lines")
+    return records

@@ -50,6 +50,12 @@ def write_vote_log(votes: DataFrame, root: str, period: str = PERIOD) -> None:
     log_rows(votes, period).write.options(**LOG_OPTIONS).partitionBy("period").mode("append").csv(root)
 
 
+def logged_files(spark: SparkSession, root: str) -> DataFrame:
+    """(tconst, score, file): the logged votes with the name of their file, which no later write reuses."""
+    df = spark.read.options(**LOG_OPTIONS).option("mode", "FAILFAST").schema(VOTE_LOG_SCHEMA).csv(root)
+    return df.select("tconst", "score", F.col("_metadata.file_name").alias("file"))
+
+
 def scan_vote_logs(spark: SparkSession, root: str, keep_period: bool = False) -> DataFrame:
     """Every period folder under ``root`` as one (tconst, score, minute) table."""
     df = spark.read.options(**LOG_OPTIONS).option("mode", "FAILFAST").schema(VOTE_LOG_SCHEMA).csv(root)

@@ -88,3 +88,44 @@ def test_approx_actor_counts_within_two_percent(spark, data_dir):
     est = sketches.approx_actor_counts(credits, rated).first()
     assert abs(est.actors - exact.actors) <= 0.02 * exact.actors
     assert abs(est.rated_actors - exact.rated_actors) <= 0.02 * exact.rated_actors
+
+
+def test_a_log_is_never_applied_twice(spark):
+    from datetime import datetime
+
+    from marquee.plans.votes import fold_log
+    from marquee.sources.vote_log import write_vote_log
+    from marquee.workspace import new_run_dir
+
+    run = new_run_dir(spark, "fold")
+    cast = lambda *scores: spark.createDataFrame([(datetime(2026, 3, 6, 10, 5), "tt1", s) for s in scores], "ts timestamp, tconst string, score double")
+    stored = spark.createDataFrame([("tt1", 8.0, 2), ("tt2", 5.0, 7)], "tconst string, average_rating double, num_votes bigint")
+    write_vote_log(cast(2.0, 2.0), f"{run}/log")
+    first = fold_log(stored, f"{run}/log", f"{run}/1", keep_unvoted=True)
+    assert {tuple(r) for r in first.collect()} == {("tt1", 5.0, 4), ("tt2", 5.0, 7)}
+    again = fold_log(first, f"{run}/log", f"{run}/2", keep_unvoted=True, previous=f"{run}/1")
+    assert {tuple(r) for r in again.collect()} == {("tt1", 5.0, 4), ("tt2", 5.0, 7)}
+    write_vote_log(cast(10.0), f"{run}/log")
+    third = fold_log(again, f"{run}/log", f"{run}/3", keep_unvoted=True, previous=f"{run}/2")
+    assert {tuple(r) for r in third.collect()} == {("tt1", 6.0, 5), ("tt2", 5.0, 7)}
+
+
+def test_busiest_people_report_how_many_act(spark, data_dir):
+    from marquee.plans import credits
+
+    said = []
+    rows = credits.top_actors(spark, f"{data_dir}/sf0.001", report=said.append).collect()
+    assert len(rows) == 10
+    assert said == [f"people with an acting credit: {credits.actor_credit_counts(spark, f'{data_dir}/sf0.001').count()}"]
+
+
+def test_keyed_load_refuses_an_existing_target(spark):
+    import pytest
+
+    from marquee.operators import keyed
+    from marquee.workspace import new_run_dir
+
+    path, rows = new_run_dir(spark, "keyed"), spark.createDataFrame([("a", 1)], "k string, v int")
+    keyed.table_load(rows, "k", path)
+    with pytest.raises(Exception, match="exist"):
+        keyed.table_load(rows, "k", path)
