@@ -165,23 +165,22 @@ def repeated_strings(docs: DataFrame, width: int, keep_first: bool) -> DataFrame
     found = staged(filed.join(grams, "gram"), "repeated-anchors")
     key = ["doc_id", "mark", "gram", "segment"]
     whole = found.where("alike").where(~place.eqNullSafe(F.col("first")) if keep_first else F.lit(True)).select(*key, F.lit(0).alias("first"), F.lit(_ALL).alias("last"))
-    wanted = found.where("not alike").groupBy("doc_id", "mark").agg(F.collect_list(F.struct("gram", "segment", "many")).alias("open"))
-    texts = _with(docs, wanted).where("open is not null").select("doc_id", "mark", "data", "open.gram", "open.segment", "open.many")
-    schema = f"{_DOC}, gram long, segment long, start long, many boolean, bytes binary"
+    schema = f"{_DOC}, gram long, segment long, start long, bytes binary"
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, mark, data, *wanted in batch.itertuples(index=False):
-                grams, parts, many = (x.tolist() for x in wanted)
-                wanted = dict(zip(zip(grams, parts, strict=True), many, strict=True))
-                for gram, segment, first, last in zip(*(x.tolist() for x in segments(data, width)), strict=True):
-                    many = wanted.pop((gram, segment), None)  # only the first place in the text
-                    if many is not None:
-                        rows.append((doc_id, mark, gram, segment, first, many, data[first:last + width]))
+            for doc_id, mark, data, grams, parts in batch.itertuples(index=False):
+                wanted = set() if grams is None else set(zip(grams.tolist(), parts.tolist(), strict=True))
+                for gram, segment, first, last in zip(*(x.tolist() for x in segments(data, width)), strict=True) if wanted else ():
+                    if (gram, segment) in wanted:
+                        wanted.remove((gram, segment))  # only the first place in the text
+                        rows.append((doc_id, mark, gram, segment, first, data[first:last + width]))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")]).astype({"doc_id": "Int64"})
 
-    cuts = texts.mapInPandas(cut, schema)
+    def cuts(found: DataFrame) -> DataFrame:
+        wanted = found.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("gram", "segment")).alias("open"))
+        return _with(docs, wanted).select("doc_id", "mark", "data", "open.gram", "open.segment").mapInPandas(cut, schema)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -194,10 +193,10 @@ def repeated_strings(docs: DataFrame, width: int, keep_first: bool) -> DataFrame
         if held is not None and len(held):
             yield _compare(held, width, keep_first)
 
-    few = cuts.where("not many").repartition("gram").sortWithinPartitions("gram").mapInPandas(
+    few = cuts(found.where("not alike and not many")).repartition("gram").sortWithinPartitions("gram").mapInPandas(
         compare, f"{_DOC}, gram long, segment long, first int, last int"
     )
-    strings = cuts.where("many").select(*key, "start", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - width)).alias("number"))
+    strings = cuts(found.where("not alike and many")).select(*key, "start", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - width)).alias("number"))
     strings = strings.withColumn("string", F.substring("bytes", F.col("number") + 1, F.lit(width))).select(
         *key, "number", F.struct("doc_id", "mark", F.col("start") + F.col("number")).alias("place"),
         F.xxhash64("string").alias("x"), F.xxhash64(F.lit(1), "string").alias("y"),
