@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 from marquee.functions.votes import is_valid_vote_line, vote_score, vote_tconst
 
 
-def unique_lines(feed: DataFrame) -> DataFrame:
-    """One row per seq; copies of a redelivered line are dropped."""
-    return feed.dropDuplicates(["seq"])
-
-
 def parse_votes(feed: DataFrame) -> DataFrame:
     """(seq, ts, tconst, score) for the well-formed lines of ``feed`` (no de-duplication)."""
     return feed.where(is_valid_vote_line("line")).select(
@@ -50,11 +45,6 @@ def rejected_lines(feed: DataFrame) -> DataFrame:
     return feed.where(~is_valid_vote_line("line")).dropDuplicates(["seq", "ts"]).select("seq", "ts", "line")
 
 
-def stamp_minute(votes: DataFrame) -> DataFrame:
-    """Adds ``minute``: the vote time cut to the whole minute (session zone UTC)."""
-    return votes.withColumn("minute", F.date_trunc("minute", "ts"))
-
-
 def vote_stats(votes: DataFrame) -> DataFrame:
     """(tconst, avg_score, n): mean and count of votes per title, from
     (sum, count) partials combined map-side."""
