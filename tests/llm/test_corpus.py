@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marquee.llm import lattice, line_index, mixing, packing, quality, routing, simhash, surrogates, token_files
+from marquee.llm import encoding, lattice, line_index, mixing, packing, quality, routing, simhash, surrogates, token_files
 from marquee.llm.queries import tokenizer_file
 from marquee.workspace import new_run_dir
 
@@ -97,6 +97,16 @@ def _encoded(name, texts, end):
     return [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, end], "<u4") for t in texts]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoding_equals_the_tokenizers(texts, name):
+    path = tokenizer_file(name)
+    plain, own = Tokenizer.from_file(path), encoding.WordEncoder(path)
+    plain.encode_special_tokens = True  # such strings in a text are ordinary text
+    every = ["".join(chr(c) + x for c in range(a, a + 256)) for a in range(0, 0x3000, 256) for x in ("", " ", "a")]
+    for text in [*texts, *every, "I'LL don't  go\n\n 12 345 \t", "ΟΔΟΣ İstanbul e\u0301 ﬁ", "“Так”, × ÷ 2…", None]:
+        assert own.encode(text) == np.array(plain.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_packing_places_every_piece_once(spark, texts):
     rows = packing.pack(_docs(spark, texts), tokenizer_file("byte_bpe_50k.json"), capacity=64).collect()
     ids, sequences, pieces = _encoded("byte_bpe_50k.json", texts, 0), defaultdict(list), defaultdict(list)
