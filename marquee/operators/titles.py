@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.ordering import top_k, with_position
@@ -90,3 +90,34 @@ def genre_rating_summary(titles: DataFrame, ratings: DataFrame) -> DataFrame:
         F.count("average_rating").alias("rated_titles"),
         F.avg("average_rating").alias("avg_rating"),
     )
+
+
+def title_records(titles: DataFrame, ratings: DataFrame, credits: DataFrame, people: DataFrame) -> DataFrame:
+    """One complete record per title: attributes, rating and vote count, and its
+    credits with names, in order of their position.
+
+    Repeated credit rows count once. Unrated titles have a null rating, titles
+    without credits an empty list, and unknown people a null name.
+    """
+    named = credits.dropDuplicates(["tconst", "ordering"]).join(people.select("nconst", "primary_name"), "nconst", "left")
+    entry = F.struct("ordering", "nconst", "primary_name", "category", "job", "characters")
+    lists = named.groupBy("tconst").agg(F.sort_array(F.collect_list(entry)).alias("credits"))
+    return title_details(titles).join(ratings.select("tconst", "average_rating", "num_votes"), "tconst", "left").join(
+        lists, "tconst", "left"
+    ).withColumn("credits", F.coalesce("credits", F.array().cast(lists.schema["credits"].dataType)))
+
+
+def genre_charts(titles: DataFrame, ratings: DataFrame, k: int = 10, prior_votes: int = 1000) -> DataFrame:
+    """(genre, rank, tconst, primary_title, weighted_rating): each genre's ``k`` best titles.
+
+    A title's rating is drawn towards the mean of all ratings as if it had
+    ``prior_votes`` more votes of that mean, so few votes can't lift it far.
+    """
+    mean = ratings.agg(F.avg("average_rating")).first()[0]
+    weighted = (F.col("num_votes") * F.col("average_rating") + prior_votes * F.lit(mean).cast("double")) / (F.col("num_votes") + prior_votes)
+    rated = titles.select("tconst", "primary_title", "genres").join(ratings, "tconst").withColumn("weighted_rating", weighted)
+    listed = rated.withColumn("genre", F.explode(F.array_distinct(F.split("genres", ",", -1))))
+    order = Window.partitionBy("genre").orderBy(F.desc("weighted_rating"), F.asc("tconst"))
+    return listed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "genre", F.col("rank").cast("bigint").alias("rank"), "tconst", "primary_title", "weighted_rating"
+    )

@@ -157,3 +157,16 @@ def person_profile_json(spark: SparkSession, root: str, path: str | None = None)
     records = staging.read_staged(spark, f"{path}/records")
     records.select("json").write.mode("errorifexists").text(f"{path}/lines")
     return records
+
+
+def catalogue_from_dumps(spark: SparkSession, dumps: dict[str, str], root: str) -> DataFrame:
+    """Build the typed catalogue below ``root`` from its four raw dumps; returns one complete record per title."""
+    catalog.load_dumps(spark, dumps, root)
+    return title_ops.title_records(
+        catalog.titles(spark, root), catalog.ratings(spark, root), catalog.credits(spark, root), catalog.people(spark, root)
+    )
+
+
+def refresh_title_table(stored: DataFrame, dump: DataFrame, path: str) -> DataFrame:
+    """Write a new full dump as the title table at ``path``; returns what changed against the stored one."""
+    return keyed.table_changes(stored, keyed.table_load(dump, "tconst", path), "tconst")

@@ -8,14 +8,21 @@ the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.schemas import CREDIT_SCHEMA, PERSON_SCHEMA, RATING_SCHEMA, TITLE_SCHEMA
+from marquee.sources.staging import stage_table
+from marquee.sources.tsv import scan_tsv
+
 TITLES = "title_basics"
 RATINGS = "title_ratings"
 CREDITS = "title_principals"
 PEOPLE = "name_basics"
 VOTE_FEED = "vote_stream"
 
+DUMPS = {TITLES: TITLE_SCHEMA, RATINGS: RATING_SCHEMA, CREDITS: CREDIT_SCHEMA, PEOPLE: PERSON_SCHEMA}
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -44,3 +51,26 @@ def people(spark: SparkSession, root: str) -> DataFrame:
 def vote_feed(spark: SparkSession, root: str) -> DataFrame:
     """The received vote lines (seq, ts, line) as a batch table."""
     return read_table(spark, root, VOTE_FEED)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(path)  # looks the path up and reads nothing
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
+def load_dumps(spark: SparkSession, dumps: dict[str, str], root: str) -> None:
+    """Write the raw dumps as typed catalogue tables below ``root``.
+
+    ``dumps`` gives the path of each table's tab-separated dump, with a header
+    line. Nothing is written when one of the tables exists already.
+    """
+    existing = [path for name in dumps if _exists(spark, path := table_path(root, name))]
+    if existing:
+        raise FileExistsError(f"catalogue tables exist already: {existing}")
+    for name, path in dumps.items():
+        stage_table(scan_tsv(spark, path, DUMPS[name]), table_path(root, name))
