@@ -23,6 +23,7 @@ VISITS = 3
 #: Finds over 99 % of the pairs at cosine 0.9, and more of those above.
 CELLS_PER_UNIT = 5.0 / 8.0
 BLOCK_ROWS = 1024
+_VECTORS_AT_ONCE = 512  # each visits many cells, with a copy for each
 _PAIRS_AT_ONCE = 1 << 18
 
 
@@ -110,7 +111,8 @@ def vector_groups(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, same in batch.groupby(batch["embedding"].map(len)):
+            part = np.arange(len(batch)) // _VECTORS_AT_ONCE
+            for _, same in batch.groupby([part, batch["embedding"].map(len).to_numpy()]):
                 x = np.stack(same["embedding"].to_numpy())
                 x = x / np.abs(x).max(axis=1)[:, None]
                 x /= np.sqrt((x * x).sum(axis=1))[:, None]
