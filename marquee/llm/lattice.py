@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, IntegerType, StructField, StructType
 
 from marquee.llm.staging import components, in_blocks, is_direction, roots, runs, staged
 
@@ -23,7 +24,7 @@ VISITS = 3
 #: Finds over 99 % of the pairs at cosine 0.9, and more of those above.
 CELLS_PER_UNIT = 5.0 / 8.0
 BLOCK_ROWS = 1024
-_VECTORS_AT_ONCE = 512  # each visits many cells, with a copy for each
+_VECTORS_AT_ONCE = 2048
 _PAIRS_AT_ONCE = 1 << 18
 
 
@@ -49,8 +50,18 @@ def nearest_point(x: np.ndarray) -> np.ndarray:
     return np.where((((x - a) ** 2).sum(axis=1) <= ((x - b) ** 2).sum(axis=1))[:, None], a, b)
 
 
+def directions(vectors: pd.Series) -> np.ndarray:
+    """The vectors, all of one length, scaled to length 1 in double precision."""
+    x = np.stack(vectors.to_numpy()).astype(float)
+    x /= np.abs(x).max(axis=1)[:, None]
+    return x / np.sqrt((x * x).sum(axis=1))[:, None]
+
+
 def cells(directions: np.ndarray, seed: int = 5) -> np.ndarray:
-    """Numbers of the cells of each unit vector, by table; the first of each table is its own."""
+    """Numbers of the cells of each unit vector, by table; the first of each table is its own.
+
+    They are 32-bit hashes: cells that share a number are compared as one.
+    """
     size = directions.shape[1]
     rng, steps, found = np.random.default_rng([seed, size]), shortest_steps(), []
     weights = np.random.default_rng(seed).integers(1, 1 << 62, 9, dtype=np.int64) | 1
@@ -61,7 +72,7 @@ def cells(directions: np.ndarray, seed: int = 5) -> np.ndarray:
         near = np.argsort(-((x - own) @ steps.T), axis=1, kind="stable")[:, :VISITS]
         points = np.concatenate([own[:, None], own[:, None] + steps[near]], axis=1)
         mixed = (2 * points).astype(np.int64) @ weights[:8] + np.array([table + TABLES * size]) * weights[8:]
-        found.append(mixed ^ (mixed >> 29))
+        found.append((mixed ^ (mixed >> 29)).astype(np.int32))
     return np.stack(found, axis=1)
 
 
@@ -77,7 +88,7 @@ def _links(group: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     """Links among the vectors that share a cell: each vector's number of
     partners, copies included, and the smallest vector it is linked to."""
     group = group.sort_values("vec_id")
-    x = np.stack(group["direction"].to_numpy())
+    x = directions(group["embedding"])
     where = np.stack(group["cells"].to_numpy()).reshape(len(x), TABLES, -1)
     key, own, copies, ids = group["key"].iloc[0], group["block"].to_numpy(), group["copies"].to_numpy(), group["vec_id"].to_numpy()
     a, b = np.nonzero(np.triu(x @ x.T >= min_cosine, 1))
@@ -103,7 +114,8 @@ def vector_groups(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
     null or non-finite components, are linked to nothing, like vectors of
     different length. Columns other than vec_id and embedding are not read.
     """
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+    single = vectors.schema["embedding"].dataType.elementType == FloatType()
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>" if single else "array<double>").alias("embedding"))
     usable = is_direction(F.col("embedding")) & F.col("vec_id").isNotNull()
     distinct = staged(
         rows.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors"
@@ -113,18 +125,12 @@ def vector_groups(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
         for batch in batches:
             part = np.arange(len(batch)) // _VECTORS_AT_ONCE
             for _, same in batch.groupby([part, batch["embedding"].map(len).to_numpy()]):
-                x = np.stack(same["embedding"].to_numpy())
-                x = x / np.abs(x).max(axis=1)[:, None]
-                x /= np.sqrt((x * x).sum(axis=1))[:, None]
-                where = cells(x).reshape(len(x), -1)
-                row = np.repeat(np.arange(len(x)), where.shape[1])
-                yield pd.DataFrame({
-                    "key": where.ravel(), "vec_id": same["vec_id"].to_numpy()[row], "copies": same["copies"].to_numpy()[row],
-                    "direction": list(x[row]), "cells": list(where[row]),
-                }).drop_duplicates(["key", "vec_id"])
-
-    visits = distinct.mapInPandas(visit, "key long, vec_id long, copies long, direction array<double>, cells array<long>")
-    order = ["key", "block_a", "block_b"]
+                yield same.assign(cells=list(cells(directions(same["embedding"])).reshape(len(same), -1)))
+
+    # Spark copies each vector to its cells after this, and counts the cells without reading the vectors.
+    placed = staged(distinct.mapInPandas(visit, StructType([*distinct.schema, StructField("cells", ArrayType(IntegerType()))])), "vector-cells")
+    visits = placed.withColumn("size", F.size("embedding")).withColumn("key", F.explode(F.array_distinct("cells")))
+    order = ["key", "size", "block_a", "block_b"]
     dealt = in_blocks(visits, "key", "vec_id", BLOCK_ROWS).repartition(*order).sortWithinPartitions(*order)
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
