@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,6 +36,9 @@ _SUFFIX_BYTES = 1 << 21  # sorted at once
 _MANY = 4096  # segments of an anchor that one task compares
 _ALL = 1 << 30
 _DOC = "doc_id long, mark long"
+_TEXT_BYTES = 1 << 15  # of short texts, segmented at once
+
+Segments = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def _hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -43,17 +46,32 @@ def _hashes(data: np.ndarray, width: int) -> np.ndarray:
     h, span = data.astype(np.uint64) + np.uint64(1), 1
     while span < width:
         step = min(span, width - span)
-        h = h[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * span) + h[step:]
-        h ^= h >> np.uint64(29)
+        longer = h[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * span)
+        longer += h[step:]
+        longer ^= longer >> np.uint64(29)
+        h = longer
         span += step
     return h * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def segments(data: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The segments of a text: anchor hash, segment hash, and the first and
-    last start of their strings."""
+def segments(texts: Iterable[bytes], width: int) -> Iterator[Segments]:
+    """The segments of each text: anchor hash, segment hash, and the first and
+    last start of their strings. Short texts are worked on together."""
+    held, size = [], 0
+    for data in texts:
+        held.append(data)
+        size += len(data)
+        if size >= _TEXT_BYTES:
+            yield from _segments(held, width)
+            held, size = [], 0
+    yield from _segments(held, width)
+
+
+def _segments(texts: list[bytes], width: int) -> Iterator[Segments]:
+    data = b"".join(texts)
     if len(data) < width:
-        return (np.zeros(0, np.int64),) * 4
+        yield from [(np.zeros(0, np.int64),) * 4] * len(texts)
+        return
     piece = min(_PIECE, 1 << (width.bit_length() - 1))
     h = _hashes(np.frombuffer(data, np.uint8), piece)
     # The smallest hash of each string; of equal ones the last.
@@ -64,14 +82,19 @@ def segments(data: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
         step = min(span, pieces - span)
         least = np.minimum(least[:-step], least[step:])
         span += step
-    anchor = (low - (least & low)).astype(np.int64)
-    first = np.concatenate(([0], np.flatnonzero(np.diff(anchor)) + 1))
-    last = np.append(first[1:] - 1, len(anchor) - 1)
-    at = anchor[first]
+    # Strings that run over the end of a text don't count; no two texts share an anchor.
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    ends = np.cumsum(sizes)
+    start = np.flatnonzero(np.arange(len(least)) + width <= np.repeat(ends, sizes)[: len(least)])
+    anchor = (low - (least[start] & low)).astype(np.int64)
+    new = np.append(True, np.diff(anchor) != 0)[: len(anchor)]
+    first, last, at = start[new], start[np.append(new[1:], True)[: len(anchor)]], anchor[new]
     whole = np.array(
         [xxhash.xxh64_intdigest(data[a:b + width], c - a) for a, b, c in zip(first.tolist(), last.tolist(), at.tolist(), strict=True)], np.uint64
-    )
-    return h[at].view(np.int64), whole.view(np.int64), first, last
+    ).view(np.int64)
+    gram, begins = h[at].view(np.int64), ends - sizes
+    for begin, a, b in zip(begins.tolist(), np.searchsorted(first, begins).tolist(), np.searchsorted(first, ends).tolist(), strict=True):
+        yield gram[a:b], whole[a:b], first[a:b] - begin, last[a:b] - begin
 
 
 def repeated_ranks(data: bytes, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,19 +150,14 @@ def _filed(docs: DataFrame, width: int) -> DataFrame:
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            docs, sizes, marks, parts = batch["doc_id"].astype("Int64"), [], [], [np.zeros((4, 0), np.int64)]
-            for data in batch["data"]:
-                gram, segment, first, _ = segments(data, width)
-                places = defaultdict(list)
-                for k, key in enumerate(zip(gram.tolist(), segment.tolist(), strict=True)):
-                    places[key].append(k)
-                at = np.array([p[0] for p in places.values()], np.int64)
-                parts.append(np.stack([gram[at], segment[at], first[at], [min(len(p), 2) for p in places.values()]]) if len(at) else parts[0])
-                sizes.append(len(at))
-                marks.append(zlib.crc32(data))
-            gram, segment, first, n = np.concatenate(parts, axis=1)
-            row = np.repeat(np.arange(len(batch)), sizes)
-            yield pd.DataFrame({"doc_id": docs.array[row], "mark": np.array(marks, np.int64)[row], "gram": gram, "segment": segment, "start": first, "n": n})
+            parts = [(np.zeros(0, np.int64),) * 4, *segments(batch["data"], width)]
+            row = np.repeat(np.arange(len(batch)), [len(p[0]) for p in parts[1:]])
+            gram, segment, start, _ = map(np.concatenate, zip(*parts, strict=True))
+            marks = np.array([zlib.crc32(data) for data in batch["data"]], np.int64)
+            found = pd.DataFrame({"row": row, "doc_id": batch["doc_id"].astype("Int64").array[row], "mark": marks[row], "gram": gram, "segment": segment, "start": start})
+            key = ["row", "gram", "segment"]
+            found["n"] = found.duplicated(key, keep=False) + 1
+            yield found.drop_duplicates(key).drop(columns="row")
 
     return docs.select("doc_id", "data").mapInPandas(file, f"{_DOC}, gram long, segment long, start long, n int")
 
@@ -152,7 +170,8 @@ def _with(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 def repeated_strings(docs: DataFrame, width: int, keep_first: bool) -> DataFrame:
     """(doc_id, mark, gram, segment, first, last): the strings to remove, by their
-    numbers, at the first place where a document has the segment.
+    numbers, at the first place where a document has the segment. Documents without
+    rows here have nothing to remove.
 
     ``docs`` always joins in the same form, so that Spark shuffles the texts once.
     """
@@ -169,10 +188,10 @@ def repeated_strings(docs: DataFrame, width: int, keep_first: bool) -> DataFrame
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc_id, mark, data, grams, parts in batch.itertuples(index=False):
-                wanted = set() if grams is None else set(zip(grams.tolist(), parts.tolist(), strict=True))
-                for gram, segment, first, last in zip(*(x.tolist() for x in segments(data, width)), strict=True) if wanted else ():
+            rows, batch = [], batch[batch["gram"].notna()]
+            for (doc_id, mark, data, grams, parts), places in zip(batch.itertuples(index=False), segments(batch["data"], width), strict=True):
+                wanted = set(zip(grams.tolist(), parts.tolist(), strict=True))
+                for gram, segment, first, last in zip(*(x.tolist() for x in places), strict=True):
                     if (gram, segment) in wanted:
                         wanted.remove((gram, segment))  # only the first place in the text
                         rows.append((doc_id, mark, gram, segment, first, data[first:last + width]))
@@ -203,7 +222,9 @@ def repeated_strings(docs: DataFrame, width: int, keep_first: bool) -> DataFrame
     )
     again = strings.groupBy("x", "y").agg(F.count("*").alias("n"), F.min("place").alias("first")).where("n > 1").drop("n")
     many = strings.join(again, ["x", "y"]).where(~F.col("place").eqNullSafe(F.col("first")) if keep_first else F.lit(True))
-    return whole.union(few).union(many.select(*key, F.col("number").alias("first"), F.col("number").alias("last")))
+    # No strings, but texts that repeat a segment of their own must be among the results.
+    own = found.where("n > 1").select(*key, F.lit(0).alias("first"), F.lit(-1).alias("last"))
+    return whole.union(own).union(few).union(many.select(*key, F.col("number").alias("first"), F.col("number").alias("last")))
 
 
 def without_repeats(docs: DataFrame, width: int = 200, keep_first: bool = True) -> DataFrame:
@@ -225,22 +246,25 @@ def without_repeats(docs: DataFrame, width: int = 200, keep_first: bool = True)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            places = segments(batch["data"][batch["gram"].notna()], width)
             yield pd.DataFrame(
-                [(doc_id, len(data), *_remaining(data, remove, width, keep_first)) for doc_id, data, *remove in batch.itertuples(index=False)],
+                [
+                    (doc_id, len(data), *(([], data) if remove[0] is None else _remaining(data, next(places), remove, width, keep_first)))
+                    for doc_id, data, *remove in batch.itertuples(index=False)
+                ],
                 columns=["doc_id", "n_bytes", "spans", "kept"],
             ).astype({"doc_id": "Int64"})
 
     return found.mapInPandas(cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
 
 
-def _remaining(data: bytes, remove: list[np.ndarray | None], width: int, keep_first: bool) -> tuple[list[dict], bytes]:
+def _remaining(data: bytes, places: Segments, remove: list[np.ndarray], width: int, keep_first: bool) -> tuple[list[dict], bytes]:
     """The removed runs of a text, and the bytes that remain."""
     strings = defaultdict(list)
-    if remove[0] is not None:
-        for gram, segment, *numbers in zip(*(x.tolist() for x in remove), strict=True):
-            strings[gram, segment].append(numbers)
-    starts, seen = np.zeros(len(data) + 1, np.int64), {}
-    gram, segment, first, last = (x.tolist() for x in segments(data, width))
+    for gram, segment, *numbers in zip(*(x.tolist() for x in remove), strict=True):
+        strings[gram, segment].append(numbers)
+    starts, seen = np.zeros(len(data), np.int32), {}
+    gram, segment, first, last = (x.tolist() for x in places)
     for key, a, b in zip(zip(gram, segment, strict=True), first, last, strict=True):
         again = key in seen  # a second place in the same text repeats the first
         if again and not keep_first:
@@ -248,11 +272,8 @@ def _remaining(data: bytes, remove: list[np.ndarray | None], width: int, keep_fi
         seen.setdefault(key, (a, b))
         for x, y in [(0, _ALL)] if again else strings.get(key, ()):
             starts[a + x:min(a + y, b) + 1] = 1
-    begin = np.flatnonzero(starts)
-    cover = np.zeros(len(data) + 2, np.int64)
-    np.add.at(cover, begin + 1, 1)
-    np.add.at(cover, begin + width + 1, -1)
-    removed = np.cumsum(cover)[:-1] > 0
-    edges = np.flatnonzero(np.diff(np.append(removed, False)))
+    begun = np.cumsum(starts)
+    begun[width:] -= begun[:-width].copy()  # of the strings over each byte
+    edges = np.flatnonzero(np.diff(begun > 0, prepend=False, append=False))
     spans = [{"start": int(a), "end": int(b)} for a, b in edges.reshape(-1, 2)]
-    return spans, np.frombuffer(data, np.uint8)[~removed[1:]].tobytes()
+    return spans, np.frombuffer(data, np.uint8)[begun == 0].tobytes()
