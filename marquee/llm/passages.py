@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from marquee.llm.staging import staged
 
 _PIECE = 32
-_SUFFIX_BYTES = 1 << 21  # sorted at once
+_SUFFIX_BYTES = 1 << 18  # sorted at once
 _MANY = 4096  # segments of an anchor that one task compares
 _ALL = 1 << 30
 _DOC = "doc_id long, mark long"
@@ -205,12 +205,18 @@ def repeated_strings(docs: DataFrame, width: int, keep_first: bool) -> DataFrame
         held = None
         for batch in batches:
             held = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            whole = held["gram"] != held["gram"].iloc[-1] if len(held) else []
-            if len(held) and held["bytes"][whole].map(len).sum() > _SUFFIX_BYTES:
-                yield _compare(held[whole], width, keep_first)
-                held = held[~whole]
-        if held is not None and len(held):
-            yield _compare(held, width, keep_first)
+            if len(held):
+                last = held["gram"] == held["gram"].iloc[-1]
+                yield from compared(held[~last])
+                held = held[last]
+        if held is not None:
+            yield from compared(held)
+
+    def compared(whole: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        """Small parts are sorted faster; an anchor's segments stay together."""
+        part = whole["bytes"].map(len).cumsum().groupby(whole["gram"]).transform("first") // _SUFFIX_BYTES
+        for _, group in whole.groupby(part):
+            yield _compare(group, width, keep_first)
 
     few = cuts(found.where("not alike and not many")).repartition("gram").sortWithinPartitions("gram").mapInPandas(
         compare, f"{_DOC}, gram long, segment long, first int, last int"
