@@ -45,10 +45,13 @@ def collaborator_pairs(credits: DataFrame) -> DataFrame:
 def collaborator_bags(credits: DataFrame) -> DataFrame:
     """(nconst, collaborators[]): every co-star entry with repeats, sorted.
 
-    People who only act alone have no row.
+    People who only act alone have no row. Repeats are counted per pair first,
+    so that a busy person's list is gathered from one row per partner.
     """
-    return collaborator_pairs(credits).groupBy("nconst").agg(
-        F.sort_array(F.collect_list("collaborator")).alias("collaborators")
+    partners = collaborator_pairs(credits).groupBy("nconst", "collaborator").agg(F.count("*").cast("int").alias("n"))
+    repeated = lambda x: F.array_repeat(x["collaborator"], x["n"])
+    return partners.groupBy("nconst").agg(
+        F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("collaborator", "n"))), repeated)).alias("collaborators")
     )
 
 

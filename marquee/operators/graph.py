@@ -10,6 +10,8 @@ folder so the lineage stays short.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,17 +39,14 @@ def costar_distance(credits: DataFrame, source: str | None = None, max_rounds: i
         start = busiest_actor(credits)
     else:
         start = spark.createDataFrame([(source,)], "nconst string")
-    start = start.join(edges.select("nconst").distinct(), "nconst", "left_semi")
-    reached = start.select("nconst", F.lit(0).cast("bigint").alias("distance")).checkpoint(eager=True)
-    frontier = reached
-    depth = 0
-    while max_rounds is None or depth < max_rounds:
-        depth += 1
-        titles = frontier.select("nconst").join(edges, "nconst").select("tconst").distinct()
-        neighbours = titles.join(edges, "tconst").select("nconst").distinct()
-        fresh = neighbours.join(reached.select("nconst"), "nconst", "left_anti")
-        frontier = fresh.select("nconst", F.lit(depth).cast("bigint").alias("distance")).checkpoint(eager=True)
-        if frontier.isEmpty():
+    rounds = [start.join(edges, "nconst", "left_semi").checkpoint(eager=True)]
+    while max_rounds is None or len(rounds) <= max_rounds:
+        titles = rounds[-1].join(edges, "nconst").select("tconst").distinct()
+        fresh = titles.join(edges, "tconst").select("nconst").distinct()
+        for known in rounds[-2:]:  # co-stars are at most one link nearer or farther
+            fresh = fresh.join(known, "nconst", "left_anti")
+        fresh = fresh.checkpoint(eager=True)
+        if fresh.isEmpty():
             break
-        reached = reached.unionByName(frontier).checkpoint(eager=True)
-    return reached
+        rounds.append(fresh)
+    return reduce(DataFrame.union, [people.withColumn("distance", F.lit(n).cast("bigint")) for n, people in enumerate(rounds)])

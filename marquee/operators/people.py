@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.predicates import is_actor_by_profession
+from marquee.operators.keyed import table_get
 
 BIOGRAPHY_COLUMNS = ("nconst", "primary_name", "birth_year", "death_year")
 
@@ -28,6 +29,4 @@ def known_for_pairs(people: DataFrame) -> DataFrame:
 
 def known_for_titles(people: DataFrame, title_table: DataFrame) -> DataFrame:
     """Known-for ids resolved against the keyed title table; unknown ids drop out."""
-    return known_for_pairs(people).join(
-        title_table.select("tconst", "primary_title", "start_year", "average_rating"), "tconst"
-    ).select("nconst", "tconst", "primary_title", "start_year", "average_rating")
+    return table_get(title_table, known_for_pairs(people), "tconst", ["primary_title", "start_year", "average_rating"])

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from marquee.operators import credits as ops
 from marquee.operators import people as people_ops
-from marquee.operators import titles as title_ops
 from marquee.operators.ordering import top_k
+from marquee.plans.tables import load_title_table
 from marquee.sources import catalog
 
 ACTING = "(category LIKE '%actor%' OR category LIKE '%actress%' OR category LIKE '%self%')"
@@ -153,9 +153,8 @@ JOIN (SELECT tconst, list(nconst ORDER BY nconst) AS people FROM title_principal
 
 
 def known_for_titles_lookup(spark: SparkSession, root: str) -> DataFrame:
-    """Each person's known-for ids resolved to name, year and rating."""
-    table = title_ops.title_table(catalog.titles(spark, root), catalog.ratings(spark, root))
-    return people_ops.known_for_titles(catalog.people(spark, root), table)
+    """Each person's known-for ids looked up in the stored title table: name, year and rating."""
+    return people_ops.known_for_titles(catalog.people(spark, root), load_title_table(spark, root))
 
 
 KNOWN_FOR_TITLES_LOOKUP_SQL = """

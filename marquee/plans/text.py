@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import text as ops
-from marquee.sources import catalog
+from marquee.sources import catalog, tsv
 
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:
@@ -14,6 +14,11 @@ def word_count(spark: SparkSession, root: str) -> DataFrame:
     return ops.word_count(ops.lines_of(docs))
 
 
+def word_count_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """Count space-separated words over every line of the text files at ``path``."""
+    return ops.word_count(tsv.scan_text(spark, path))
+
+
 WORD_COUNT_SQL = r"""
 WITH docs AS (
   SELECT regexp_replace(text, '(\r\n|\r|\n)$', '') AS body FROM documents WHERE text <> ''

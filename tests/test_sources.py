@@ -5,6 +5,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from marquee.operators.keyed import table_get
+from marquee.plans import text
 from marquee.operators import credits as credit_ops
 from marquee.schemas import TITLE_SCHEMA
 from marquee.sources import tsv, vote_log
@@ -71,3 +73,17 @@ def test_vote_log_round_trip(spark, data_dir):
     # Folders are named by the end of their ten-minute period.
     sample = back.first()
     assert sample.period.endswith(("0", "0")) and len(sample.period) == len("2026-03-06T00-10")
+
+
+def test_words_of_text_files(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("to be  or\nnot to be\n")
+    (tmp_path / "b.txt").write_text("\tto be")
+    counts = {r["word"]: r["n"] for r in text.word_count_of_files(spark, f"file://{tmp_path}").collect()}
+    assert counts == {"to": 2, "be": 3, "": 1, "or": 1, "not": 1, "\tto": 1}
+
+
+def test_get_by_key_leaves_out_unknown_keys(spark):
+    table = spark.createDataFrame([("a", 1, 2), ("b", None, 3), ("c", 4, 5)], "k string, x int, y int")
+    assert sorted(table_get(table, ["a", "z"], "k", ["x"]).collect()) == [("a", 1)]
+    keys = spark.createDataFrame([("p", "b"), ("q", "b"), ("q", "z"), ("r", None)], "who string, k string")
+    assert sorted(table_get(table, keys, "k", ["y"]).collect()) == [("p", "b", 3), ("q", "b", 3)]
