@@ -213,6 +213,27 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert len({rows[i] for i in range(6, 306)}) == 300
 
 
+def test_personal_data_in_many_forms(spark):
+    # Numbers, keys and names are made up for this test.
+    phones = ["+49 30 1234567", "+33 1 23 45 67 89", "612 345 678", "2125550100", "0049 171 2345678", "01 23 45 67 89", "(030) 1234567"]
+    keys = ["AKIA" + "QWERTYUIOPASDFGH", "ghp_" + "aB3dE" * 8, "sk_live_" + "a1B2c3D4" * 3, "xoxb-" + "1234567890-abcdef", "Zx9" * 12]
+    names = ["Alice Johnson", "Dr Alice Johnson", "Frau Dr. Xenia van der Molen-Kraus", "Mr J. O'Brien", "Carlos García López"]
+    plain = ["On 01.02.2024 10:30", "pi 3.0123456789", "id 1700000000", "Mr The", "a 12 345 b", "The Berlin Wall"]
+    told = "Mr John Smith came. Smith left, John's hat stayed; Smithson and smith did not."
+    found = [*phones, *keys, *names]
+    rows = [r["text"] for r in surrogates.replace_personal_data(_docs(spark, [*found, *plain, told]), "key").orderBy("doc_id").collect()]
+    for old, new in zip(phones, rows, strict=False):
+        assert old != new and re.sub(r"\d", "0", old) == re.sub(r"\d", "0", new)
+    assert rows[0].startswith("+49 ") and rows[1].startswith("+33 ")
+    for old, new in zip(keys, rows[len(phones):], strict=False):
+        assert old != new and len(old) == len(new) and old[-6:] != new[-6:]
+    for old, new in zip(names, rows[len(phones) + len(keys):], strict=False):
+        assert not set(re.findall(r"[\w'-]{4,}", old)) - {"Frau"} & set(re.findall(r"[\w'-]{4,}", new)), new
+    assert rows[len(found):-1] == plain
+    given, surname, again, short = re.fullmatch(r"Mr (\w+) (\w+) came. (\w+) left, (\w+)'s hat stayed; Smithson and smith did not.", rows[-1]).groups()
+    assert surname == again != "Smith" and given == short != "John"
+
+
 def test_empty_tables(spark):
     docs, vectors = _docs(spark, ["x"]).limit(0), _vectors(spark)[1].limit(0)
     index = line_index.LineIndex(new_run_dir(spark, "lines"))
