@@ -64,31 +64,27 @@ class WordEncoder:
 
     Made for byte-pair vocabularies whose merges stay within a word and the
     space before it, so that a text's ids are those of its words in a row.
-    Strings of special tokens in a text are ordinary text.
+    Texts that contain the string of an added token, such as an end mark, are
+    encoded as wholes, as that token splits them and has an id of its own.
     """
 
     def __init__(self, path: str):
-        self._plain, self._marked = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        self._plain.encode_special_tokens = True
-        special = {t.content: i for i, t in self._marked.get_added_tokens_decoder().items() if t.special}
-        self._mark, self._mark_id = next(iter(special.items()), (None, None))
-        self._special = re.compile("|".join(map(re.escape, special))) if special else None
+        self._tokenizer = Tokenizer.from_file(path)
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._mark_id, self._mark = next(((i, t.content) for i, t in added.items() if t.special), (None, None))
+        self._added = [t.content for t in added.values()]
         self._known: dict[str, bytes] = {}
-        self._pieces = _Pieces(self._plain)
+        self._pieces = _Pieces(self._tokenizer)
 
     @property
     def vocabulary_size(self) -> int:
-        return self._plain.get_vocab_size()
+        return self._tokenizer.get_vocab_size()
 
     def _learn(self, words: list[str]) -> None:
         """Words are encoded together, with a special token between each two to tell them apart."""
-        apart = [w for w in words if not self._special or self._special.search(w)]
-        for word in apart:
-            self._known[word] = np.array(self._plain.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        words = [w for w in words if w not in self._known] if apart else words
         for k in range(0, len(words), _AT_ONCE):
             some = words[k:k + _AT_ONCE]
-            ids = np.array(self._marked.encode(self._mark.join(some), add_special_tokens=False).ids, "<u4")
+            ids = np.array(self._tokenizer.encode(self._mark.join(some), add_special_tokens=False).ids, "<u4")
             ends = np.append(np.flatnonzero(ids == self._mark_id), len(ids)) * 4
             starts, raw = np.append(0, ends[:-1] + 4).tolist(), ids.tobytes()
             self._known.update(zip(some, (raw[a:b] for a, b in zip(starts, ends.tolist(), strict=True)), strict=True))
@@ -96,6 +92,8 @@ class WordEncoder:
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         text = text or ""
+        if any(token in text for token in self._added):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if _SIMPLE.fullmatch(text):
             return self._pieces.encode(text)
         words = _WORDS.findall(text)

@@ -97,7 +97,7 @@ def plan(counts: dict[int, int], capacity: int, groups: int = GROUPS) -> pd.Data
     spaces: dict[int, list[tuple[int, int]]] = defaultdict(list)  # free tokens: (first sequence, how many)
     long = sorted((k for k in todo.left if k > capacity // 8), reverse=True)
     total = sum(todo.left[k] for k in long)
-    if total:
+    if total >= groups * groups:  # groups of fewer pieces leave more open than they save
         members, size, seen, last = defaultdict(list), 0, 0, -1
         for k in long:  # a length belongs to the group in which its first piece falls
             group = seen * groups // total

@@ -93,7 +93,6 @@ def test_cuckoo_filter_holds_and_forgets():
 
 def _encoded(name, texts, end):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, end], "<u4") for t in texts]
 
 
@@ -101,9 +100,8 @@ def _encoded(name, texts, end):
 def test_encoding_equals_the_tokenizers(texts, name):
     path = tokenizer_file(name)
     plain, own = Tokenizer.from_file(path), encoding.WordEncoder(path)
-    plain.encode_special_tokens = True  # such strings in a text are ordinary text
     every = ["".join(chr(c) + x for c in range(a, a + 256)) for a in range(0, 0x3000, 256) for x in ("", " ", "a")]
-    for text in [*texts, *every, "I'LL don't  go\n\n 12 345 \t", "ΟΔΟΣ İstanbul e\u0301 ﬁ", "“Так”, × ÷ 2…", None]:
+    for text in [*texts, *every, "I'LL don't  go\n\n 12 345 \t", "ΟΔΟΣ İstanbul e\u0301 ﬁ", "“Так”, × ÷ 2…", None, "a <|endoftext|> b", "日本<|endoftext|>"]:
         assert own.encode(text) == np.array(plain.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
 
 
