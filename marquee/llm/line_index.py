@@ -129,8 +129,9 @@ class LineIndex:
         self._change(docs, -1)
 
     def _change(self, docs: DataFrame, sign: int) -> None:
-        lines = self._keys(docs.where("doc_id is not null")).select("doc_id", F.explode("keys").alias("k"))
-        if self.changes or sign < 0:
+        docs = docs.where("doc_id is not null")
+        lines = self._keys(docs).select("doc_id", F.explode("keys").alias("k"))
+        if docs.groupBy(F.col("doc_id").cast("long")).count().where("count > 1").take(1):  # else no reference occurs twice
             lines = lines.distinct()
         lines.select("k.key", "k.check", "doc_id", F.lit(sign).cast("byte").alias("change")).write.parquet(
             f"{self.folder}/references/{self.changes}"

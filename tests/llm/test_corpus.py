@@ -81,6 +81,20 @@ def test_frequent_lines_and_taking_documents_out_again(spark):
     assert clean()[0] == (texts[0], 2, 0)
 
 
+def test_lines_of_repeated_rows_count_once_a_document(spark):
+    line = "This line is long enough to be dropped, it is."
+    docs = _docs(spark, [f"{line}\nown {i}" for i in range(5)])
+    index = line_index.LineIndex(new_run_dir(spark, "lines"), min_docs=5)
+    dropped = lambda: {(r["doc_id"], r["n_dropped"]) for r in index.clean(docs).collect()}
+    few = docs.where("doc_id < 2")
+    index.insert(few.union(few).union(few))
+    assert dropped() == {(i, 0) for i in range(5)}
+    index.insert(docs.where("doc_id >= 2"))
+    assert dropped() == {(0, 1), (1, 1), (2, 1), (3, 1), (4, 0)}
+    index.delete(docs.where("doc_id = 0"))
+    assert dropped() == {(i, 0) for i in range(5)}
+
+
 def test_cuckoo_filter_holds_and_forgets():
     keys = np.random.default_rng(3).integers(-(1 << 63), 1 << 63 - 1, 3000)
     table = line_index.CuckooFilter.of(keys)
