@@ -36,7 +36,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of small sources until the sources have their target weights."""
-    return mixing.mix(docs, max_repeats=MOST_REPEATS).select(*docs.columns)
+    return mixing.mix(docs, max_repeats=MOST_REPEATS, tokenizer=tokenizer_file("byte_bpe_50k.json")).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

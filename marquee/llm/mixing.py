@@ -10,9 +10,11 @@ out to blocks that each hold all sources at their weights.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.encoding import encoder
 from marquee.llm.staging import staged
 
 SLICES = 1024  # of each source, in its random order; the budget is met to within one slice
@@ -20,9 +22,20 @@ _TRIALS = 32  # exponents tried at once
 _ROUNDS = 4
 
 
-def token_count(text: Column) -> Column:
-    """Words of a text and one for its end, so that no document is free."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long") + 1
+def token_count(text: Column, tokenizer: str | None = None) -> Column:
+    """Tokens of a text and one for its end, so that no document is free.
+
+    Without a tokenizer file, UTF-8 bytes stand for tokens.
+    """
+    if tokenizer is None:
+        return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
+
+    @F.pandas_udf("long")
+    def count(texts: pd.Series) -> pd.Series:
+        encode = encoder(tokenizer).encode
+        return pd.Series([len(encode(t)) // 4 + 1 for t in texts], dtype="int64")
+
+    return count(text.cast("string"))
 
 
 def slice_of(seed: int, doc_id: str = "doc_id", text: str = "text") -> Column:
@@ -59,20 +72,21 @@ def exponent(shares: DataFrame, max_repeats: float | None = None, entropy: float
 
 
 def mix(docs: DataFrame, max_repeats: float | None = None, entropy: float | None = None, blocks: int = 64,
-        seed: int = 11) -> DataFrame:
+        seed: int = 11, tokenizer: str | None = None) -> DataFrame:
     """All columns of ``docs``, once for each time a document is read.
 
     Added are ``pass_no`` (from 0), ``block`` (from 0) and ``place``, a random
     key: reading by (block, place) gives the mixed order. The budget is what
     lets the source of lowest repetition through exactly once, so no document
     is lost. Documents of null source form a source of their own; null texts
-    have no words. An empty table gives an empty result. Added columns replace
+    have no tokens. ``tokenizer`` names the file that tokens are counted by, see
+    ``token_count``. An empty table gives an empty result. Added columns replace
     columns of the same names.
     """
     if (max_repeats is None) == (entropy is None):
         raise ValueError("give either max_repeats or entropy")
     slices = staged(
-        docs.groupBy("source", slice_of(seed).alias("slice")).agg(F.sum(token_count(F.col("text"))).alias("tokens")), "slices"
+        docs.groupBy("source", slice_of(seed).alias("slice")).agg(F.sum(token_count(F.col("text"), tokenizer)).alias("tokens")), "slices"
     )
     shares = slices.groupBy("source").agg(F.sum("tokens").alias("total"))
     everything = shares.agg(F.sum("total")).first()[0] or 1

@@ -80,7 +80,7 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """The training order that evens out the sources without reading any more than twice."""
-    mixed = mixing.mix(_table(spark, root, "documents"), max_repeats=MOST_REPEATS)
+    mixed = mixing.mix(_table(spark, root, "documents"), max_repeats=MOST_REPEATS, tokenizer=tokenizer_file("byte_bpe_50k.json"))
     return mixed.select("doc_id", "source", "pass_no", "block", "place")
 
 
