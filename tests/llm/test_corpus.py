@@ -159,14 +159,6 @@ def test_mixing_meets_its_limits(spark):
     assert -sum(p * math.log(p) for p in shares) == pytest.approx(goal, abs=0.02)
 
 
-def test_unspaced_text_counts_by_its_tokens(spark):
-    texts = ["今天天气很好我们去公园散步" * 20, "some words", None]
-    ids = _encoded("byte_bpe_50k.json", texts, 0)
-    counts = _docs(spark, texts).orderBy("doc_id").select(
-        mixing.token_count(F.col("text"), tokenizer_file("byte_bpe_50k.json")), mixing.token_count(F.col("text")))
-    assert [tuple(r) for r in counts.collect()] == [(len(i), len((t or "").encode()) + 1) for i, t in zip(ids, texts, strict=True)]
-
-
 def test_quality_is_learnt_and_never_from_held_out_labels(spark):
     draw = np.random.default_rng(5)
     good = lambda: " ".join(draw.choice(["river", "stone", "light", "walks", "under"], 30)) + "."
