@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # White space as the tokenizers see it: unlike Python's, without the separators 1C to 1F.
-_WORDS = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
+WORDS = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
 # Texts of Latin and Cyrillic letters, digits, signs and blanks, which no normalisation changes but for lower case.
 _LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131\u0134-\u013e\u0141-\u0148\u014a-\u017e\u0400-\u045f"
 _SIMPLE = re.compile(rf"[{_LETTERS}\t-\r\x20-\x7e\u2010-\u2027]*")
@@ -20,7 +20,7 @@ _KNOWN_WORDS = 400_000  # per worker process; then the memory is emptied
 _AT_ONCE = 2000
 
 
-def _byte_letters() -> dict[int, int]:
+def byte_letters() -> dict[int, int]:
     """The character that stands for each byte in byte-level vocabularies:
     itself if it is visible, else the next one from 256 on."""
     hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
@@ -42,7 +42,7 @@ class _Pieces(dict):
         patterns = [p["pattern"]["Regex"] for p in parts(rules["pre_tokenizer"], "pretokenizers") if p.get("type") == "Split"]
         self.find = _for_simple_texts(patterns[0] if patterns else _PIECES).findall
         self.lower = any(n.get("type") == "Lowercase" for n in parts(rules["normalizer"], "normalizers"))
-        self.letters, self.model = _byte_letters(), tokenizer.model
+        self.letters, self.model = byte_letters(), tokenizer.model
         self.space = chr(self.letters[ord(" ")])
 
     def __missing__(self, piece: str) -> bytes:
@@ -96,7 +96,7 @@ class WordEncoder:
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if _SIMPLE.fullmatch(text):
             return self._pieces.encode(text)
-        words = _WORDS.findall(text)
+        words = WORDS.findall(text)
         new = [w for w in dict.fromkeys(words) if w not in self._known]
         if new:
             if len(self._known) + len(new) > _KNOWN_WORDS:

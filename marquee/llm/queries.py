@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import lattice, line_index, mixing, packing, passages, quality, routing, simhash, surrogates, token_files
+from marquee.llm import (
+    collocations, lattice, line_index, merkle, mixing, packing, passages, quality, routing, simhash, surrogates, token_files, word_table,
+)
 from marquee.workspace import new_run_dir
 
 SEQUENCE_TOKENS = 2048
@@ -92,3 +94,36 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= quality.KEEP_SCORE).cast("int").alias("predicted"),
     )
+
+
+def tamper_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's place in the manifest, and whether it still proves its membership after some documents were altered.
+
+    The check adds 1 to ``n_chars`` of those whose doc_id has a crc32 divisible by 7.
+    """
+    record = lambda n_chars: merkle.record_hash(*[F.col(c) for c in ("doc_id", "source", "lang")], n_chars, F.col("text"))
+    altered = F.col("n_chars").isNotNull() & (F.crc32(F.col("doc_id").cast("string")) % 7 == 0)
+    records = _table(spark, root, "documents").select(
+        "doc_id", "lang", record(F.col("n_chars")).alias("leaf"), F.when(altered, record(F.col("n_chars") + 1)).alias("altered")
+    )
+    proofs = merkle.manifest(records, group="lang", order="doc_id", leaf="leaf")
+    subroot = merkle.fold(F.coalesce("record.altered", "record.leaf"), F.col("at"), F.col("siblings"))
+    folded = proofs.withColumn("folded_root", merkle.fold(subroot, F.col("tree_at"), F.col("tree_siblings")))
+    return folded.select(
+        "record.doc_id", "record.leaf", "subroot", "root", F.sha2(F.array_join(F.concat("siblings", "tree_siblings"), ""), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def collocated_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2000 phrases of two or three words that go together most."""
+    return collocations.phrases(_table(spark, root, "documents"))
+
+
+def encoding_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its number of tokens, and digests of its ids and of the text they decode to."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    decoded = word_table.decode(word_table.encode(_table(spark, root, "documents"), path), path)
+    return decoded.select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )
