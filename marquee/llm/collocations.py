@@ -24,22 +24,21 @@ from marquee.llm.staging import staged
 
 KNOWN_RUNS = 300_000  # counted in a task's memory before they are handed on
 _PIECE_END = re.compile(rb"[.,;:!?\n-\r]")
-_RUNS = "lang string, phrase binary, words int, n long"
+_RUNS = "lang string, phrase binary, n long"
 
 
 def _hand_on(counts: dict[str, Counter]) -> pd.DataFrame:
     rows = []
     for lang, runs in counts.items():
         for run, n in runs.items():
-            words = len(run) - run.count(b".")
             if run[0] != b".":
-                rows.append((lang, b" ".join(run[:words]), words, n))
+                rows.append((lang, b" ".join(run).partition(b" .")[0], n))
     counts.clear()
-    return pd.DataFrame(rows, columns=["lang", "phrase", "words", "n"])
+    return pd.DataFrame(rows, columns=["lang", "phrase", "n"])
 
 
 def longest_runs(docs: DataFrame, words: int) -> DataFrame:
-    """(lang, phrase, words, n): each run of ``words`` words within a piece, and the shorter runs at the pieces' ends.
+    """(lang, phrase, n): each run of ``words`` words within a piece, and the shorter runs at the pieces' ends.
 
     Every word begins exactly one run. Runs are added up in each task first.
     """
@@ -60,7 +59,7 @@ def longest_runs(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _add_up(runs: DataFrame) -> DataFrame:
-    return runs.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    return runs.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _first(phrase: str, k: Column | int) -> Column:
@@ -82,12 +81,12 @@ def phrases(docs: DataFrame, most_words: int = 3, min_count: int = 10, part_shar
     """
     runs, frequent = staged(longest_runs(docs, most_words), "word-runs"), []
     for words in range(most_words, 0, -1):
-        frequent.append(runs.where((F.col("words") == words) & (F.col("n") >= min_count)))
+        whole = runs.where(F.col("n") >= min_count).withColumn("words", F.size(F.split("phrase", " ")))
+        frequent.append(whole.where(F.col("words") == words))
         if words == 1:
             totals = staged(runs.groupBy("lang").agg(F.sum("n").alias("total")), "word-totals")
         else:  # what flows out of a node and what ends there
-            shorter = runs.select("lang", _first("phrase", words - 1).alias("phrase"), F.least("words", F.lit(words - 1)).alias("words"), "n")
-            runs = staged(_add_up(shorter), "word-runs")
+            runs = staged(_add_up(runs.select("lang", _first("phrase", words - 1).alias("phrase"), "n")), "word-runs")
     frequent = staged(reduce(DataFrame.union, frequent), "frequent-runs")
     found = frequent.where("words > 1").withColumnRenamed("n", "a")
 

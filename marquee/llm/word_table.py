@@ -1,25 +1,29 @@
 """Encoding and decoding whole corpora by a table of distinct words.
 
 Documents are dealt into blocks of some megabytes. Each block names its
-distinct words. Sorted by word, these make one table for the corpus, in which
-every word is encoded once; its ids then go back to the blocks that asked and
-take the places of the word in their texts.
+distinct words. Together they make one table for the corpus, shared out by word,
+in which every word is encoded once. Its ids then go back to the blocks that
+asked and take the places of the word in their texts.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marquee.llm.encoding import WORDS, byte_letters
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 @lru_cache(maxsize=2)
@@ -46,6 +50,15 @@ def words_of(text: str, marks: list[str]) -> list[str]:
     return [text] if any(mark in text for mark in marks) else WORDS.findall(text)
 
 
+def _shut(words) -> bytes:
+    """Rows travel compressed, as the words of a corpus take as much room as its texts."""
+    return zstandard.compress(pickle.dumps(words, 5))
+
+
+def _open(data: bytes):
+    return pickle.loads(zstandard.decompress(data))
+
+
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """(doc_id, ids): the ids of each whole text, as little-endian unsigned 32-bit integers.
 
@@ -56,38 +69,48 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES) or 1
-    blocked = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition("block").sortWithinPartitions("block")
     marks = [t.content for t in _tokenizer(tokenizer).get_added_tokens_decoder().values()]
 
-    def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        now, words = None, set()
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(doc_id=batch["doc_id"].astype("Int64"), text=batch["text"].map(_shut))
+
+    def shares(words: set[str]) -> Iterator[tuple[int, bytes]]:
+        """The words that each share of the table has to encode."""
+        dealt = defaultdict(list)
+        for word in sorted(words):
+            dealt[crc32(word.encode()) % blocks].append(word)
+        return ((share, _shut(some)) for share, some in dealt.items())
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        now, words = 0, set()
         for batch in batches:
             for block, text in zip(batch["block"].tolist(), batch["text"], strict=True):
                 if block != now:
-                    yield pd.DataFrame({"block": now or 0, "word": pd.Series(list(words), dtype=object)})
+                    yield pd.DataFrame(shares(words), columns=["share", "words"]).assign(block=now)
                     now, words = block, set()
-                words.update(words_of(text, marks))
-        yield pd.DataFrame({"block": now or 0, "word": pd.Series(list(words), dtype=object)})
+                words.update(words_of(_open(text), marks))
+        yield pd.DataFrame(shares(words), columns=["share", "words"]).assign(block=now)
 
-    def encode_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Rows come sorted by word, so equal words follow each other and are encoded once."""
-        last, last_ids = None, b""
-        for batch in batches:
-            words = batch["word"].to_numpy()
-            first = np.append(True, words[1:] != words[:-1])[: len(words)]
-            todo = words[first].tolist()
-            ids = [np.array(e.ids, "<u4").tobytes() for e in _tokenizer(tokenizer).encode_batch(todo[todo[:1] == [last]:], add_special_tokens=False)]
-            ids = [last_ids] * (todo[:1] == [last]) + ids
-            if todo:
-                last, last_ids = todo[-1], ids[-1]
-            yield pd.DataFrame({"block": batch["block"], "word": words, "ids": np.array([*ids, None], object)[np.cumsum(first) - 1]})
+    def encode_share(asked: pd.DataFrame) -> pd.DataFrame:
+        asked["words"] = asked["words"].map(_open)
+        words = list(set().union(*asked["words"]))
+        ids = [np.array(e.ids, "<u4").tobytes() for e in _tokenizer(tokenizer).encode_batch(words, add_special_tokens=False)]
+        table = dict(zip(words, ids, strict=True))
+        return asked[["block"]].assign(words=[_shut({w: table[w] for w in some}) for some in asked["words"]])
 
     def put_back(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        ids = dict(zip(words["word"], words["ids"], strict=True))
-        return pd.DataFrame({"doc_id": texts["doc_id"].astype("Int64"), "ids": [b"".join(map(ids.__getitem__, words_of(t, marks))) for t in texts["text"]]})
-
-    table = blocked.mapInPandas(distinct, "block long, word string").repartition("word").sortWithinPartitions("word")
-    encoded = table.mapInPandas(encode_each, "block long, word string, ids binary")
+        table = {}
+        for some in words["words"]:
+            table |= _open(some)
+        ids = [b"".join(map(table.__getitem__, words_of(_open(text), marks))) for text in texts["text"]]
+        return pd.DataFrame({"doc_id": texts["doc_id"].astype("Int64"), "ids": ids})
+
+    blocked = (
+        texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+        .mapInPandas(deal, "doc_id long, text binary, block long").repartition("block").sortWithinPartitions("block")
+    )
+    encoded = blocked.mapInPandas(ask, "share long, words binary, block long").groupBy("share").applyInPandas(encode_share, "block long, words binary")
     return blocked.groupBy("block").cogroup(encoded.groupBy("block")).applyInPandas(put_back, "doc_id long, ids binary")
 
 
