@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.staging import staged
 
-KNOWN_RUNS = 300_000  # counted in a task's memory before they are handed on
+KNOWN_RUNS = 200_000  # counted in a task's memory before they are handed on
 _PIECE_END = re.compile(rb"[.,;:!?\n-\r]")
 _RUNS = "lang string, phrase binary, n long"
 
@@ -79,14 +79,14 @@ def phrases(docs: DataFrame, most_words: int = 3, min_count: int = 10, part_shar
     to Z. Null texts count as empty, null languages as ``und``, and repeated
     rows as often as they occur. Other columns are not read.
     """
-    runs, frequent = staged(longest_runs(docs, most_words), "word-runs"), []
+    runs, frequent = staged(longest_runs(docs, most_words), "word-runs", compression="zstd"), []
     for words in range(most_words, 0, -1):
         whole = runs.where(F.col("n") >= min_count).withColumn("words", F.size(F.split("phrase", " ")))
         frequent.append(whole.where(F.col("words") == words))
         if words == 1:
             totals = staged(runs.groupBy("lang").agg(F.sum("n").alias("total")), "word-totals")
         else:  # what flows out of a node and what ends there
-            runs = staged(_add_up(runs.select("lang", _first("phrase", words - 1).alias("phrase"), "n")), "word-runs")
+            runs = staged(_add_up(runs.select("lang", _first("phrase", words - 1).alias("phrase"), "n")), "word-runs", compression="zstd")
     frequent = staged(reduce(DataFrame.union, frequent), "frequent-runs")
     found = frequent.where("words > 1").withColumnRenamed("n", "a")
 

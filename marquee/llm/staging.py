@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from marquee.workspace import new_run_dir
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written as Parquet to the shared folder and read back.
+def staged(df: DataFrame, label: str, **options) -> DataFrame:
+    """``df`` written as Parquet, with these options, to the shared folder and read back.
 
     This cuts the lineage in a way that survives lost executors, and gives the
     planner exact sizes, so that it broadcasts small tables only.
     """
     path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

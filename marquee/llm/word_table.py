@@ -23,7 +23,8 @@ from tokenizers import Tokenizer
 
 from marquee.llm.encoding import WORDS, byte_letters
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+AT_ONCE = 2000  # words encoded by one call
 
 
 @lru_cache(maxsize=2)
@@ -94,9 +95,11 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def encode_share(asked: pd.DataFrame) -> pd.DataFrame:
         asked["words"] = asked["words"].map(_open)
-        words = list(set().union(*asked["words"]))
-        ids = [np.array(e.ids, "<u4").tobytes() for e in _tokenizer(tokenizer).encode_batch(words, add_special_tokens=False)]
-        table = dict(zip(words, ids, strict=True))
+        words, table = list(set().union(*asked["words"])), {}
+        for k in range(0, len(words), AT_ONCE):
+            some = words[k:k + AT_ONCE]
+            found = _tokenizer(tokenizer).encode_batch_fast(some, add_special_tokens=False)
+            table.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(some, found, strict=True))
         return asked[["block"]].assign(words=[_shut({w: table[w] for w in some}) for some in asked["words"]])
 
     def put_back(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
