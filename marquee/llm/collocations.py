@@ -7,6 +7,9 @@ it where a piece of text ends, is the count of the shorter run, so each shorter
 length follows from the one above it. A node whose flow runs through one edge
 lies on a path without branches; it is folded into that edge, as a part of the
 longer phrase and none of its own.
+
+Most edges of a large corpus hold some rare word and can't lead to a phrase that
+counts. Words are counted first, and rare ones end a piece like a full stop.
 """
 
 from __future__ import annotations
@@ -15,7 +18,9 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from zlib import crc32
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,10 +42,46 @@ def _hand_on(counts: dict[str, Counter]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["lang", "phrase", "n"])
 
 
-def longest_runs(docs: DataFrame, words: int) -> DataFrame:
+class WordFilter(dict):
+    """Maps the words of a set, and few others, to themselves, and the rest to a full stop.
+
+    A set of any size takes at most 2**28 bits, one for each checksum of a
+    word. They are held in ``chunks`` of 2**13. Words that were asked for are
+    remembered.
+    """
+
+    def __init__(self, chunks: dict[int, bytes]):
+        super().__init__()
+        self.chunks = chunks
+
+    @classmethod
+    def of(cls, words: DataFrame) -> WordFilter:
+        def chunk(rows: pd.DataFrame) -> pd.DataFrame:
+            bits = np.zeros(1 << 13, bool)
+            bits[rows["bit"] % (1 << 13)] = True
+            return pd.DataFrame({"chunk": [rows["bit"].iloc[0] >> 13], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+        bits = words.select((F.crc32("phrase") % (1 << 28)).alias("bit")).distinct()
+        rows = bits.groupBy(F.shiftright("bit", 13).alias("of")).applyInPandas(chunk, "chunk long, bits binary").collect()  # at most 2**15 rows
+        return cls({r["chunk"]: bytes(r["bits"]) for r in rows})
+
+    def __reduce__(self):
+        return WordFilter, (self.chunks,)
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) > KNOWN_RUNS:
+            self.clear()
+        bit = crc32(word) % (1 << 28)
+        bits = self.chunks.get(bit >> 13)
+        self[word] = word = word if bits and bits[bit % (1 << 13) >> 3] >> bit % 8 & 1 else b"."
+        return word
+
+
+def longest_runs(docs: DataFrame, words: int, among: WordFilter | None = None) -> DataFrame:
     """(lang, phrase, n): each run of ``words`` words within a piece, and the shorter runs at the pieces' ends.
 
-    Every word begins exactly one run. Runs are added up in each task first.
+    Every word begins exactly one run. Words that are not ``among`` the given
+    ones end pieces and begin none. Runs are added up in each task first.
     """
     ends = b" ." * (words - 1) + b" "  # a full stop is never a word, so it can fill a run up
 
@@ -49,6 +90,7 @@ def longest_runs(docs: DataFrame, words: int) -> DataFrame:
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"], strict=True):
                 found = _PIECE_END.sub(ends, text.encode().lower() + b".").split()
+                found = found if among is None else list(map(among.__getitem__, found))
                 counts.setdefault(lang, Counter()).update(zip(*(found[k:] for k in range(words))))
                 if sum(map(len, counts.values())) > KNOWN_RUNS:
                     yield _hand_on(counts)
@@ -79,14 +121,14 @@ def phrases(docs: DataFrame, most_words: int = 3, min_count: int = 10, part_shar
     to Z. Null texts count as empty, null languages as ``und``, and repeated
     rows as often as they occur. Other columns are not read.
     """
-    runs, frequent = staged(longest_runs(docs, most_words), "word-runs", compression="zstd"), []
+    words = staged(longest_runs(docs, 1), "words")
+    totals = staged(words.groupBy("lang").agg(F.sum("n").alias("total")), "word-totals")
+    runs, frequent = staged(longest_runs(docs, most_words, WordFilter.of(words.where(F.col("n") >= min_count))), "word-runs"), []
     for words in range(most_words, 0, -1):
         whole = runs.where(F.col("n") >= min_count).withColumn("words", F.size(F.split("phrase", " ")))
         frequent.append(whole.where(F.col("words") == words))
-        if words == 1:
-            totals = staged(runs.groupBy("lang").agg(F.sum("n").alias("total")), "word-totals")
-        else:  # what flows out of a node and what ends there
-            runs = staged(_add_up(runs.select("lang", _first("phrase", words - 1).alias("phrase"), "n")), "word-runs", compression="zstd")
+        if words > 1:  # what flows out of a node and what ends there
+            runs = staged(_add_up(runs.select("lang", _first("phrase", words - 1).alias("phrase"), "n")), "word-runs")
     frequent = staged(reduce(DataFrame.union, frequent), "frequent-runs")
     found = frequent.where("words > 1").withColumnRenamed("n", "a")
 

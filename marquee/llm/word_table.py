@@ -1,9 +1,9 @@
 """Encoding and decoding whole corpora by a table of distinct words.
 
-Each task names the distinct words of its documents, a block of some megabytes
-at a time, and the positions at which they stand. The words make one table for
-the corpus, shared out by word, in which every word is encoded once. Its ids go
-back to the blocks that asked and take their positions there.
+Documents are dealt into blocks of some megabytes. Each block names its
+distinct words. Together they make one table for the corpus, shared out by word,
+in which every word is encoded once. Its ids then go back to the blocks that
+asked and take the places of the word in their texts.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -36,7 +35,6 @@ def _tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-@lru_cache(maxsize=2)
 def _pieces(path: str) -> list[bytes]:
     """The bytes that each id stands for; the table has a row for each id of the vocabulary."""
     tokenizer, hidden = _tokenizer(path), {chr(letter): byte for byte, letter in byte_letters().items()}
@@ -53,7 +51,7 @@ def words_of(text: str, marks: list[str]) -> list[str]:
 
 
 def _shut(things) -> bytes:
-    """Rows travel compressed, as the words and positions of a corpus take as much room as its texts."""
+    """Rows travel compressed, as the distinct words of a corpus take nearly as much room as its texts."""
     return zstandard.compress(pickle.dumps(things, 5))
 
 
@@ -61,38 +59,12 @@ def _open(data: bytes):
     return pickle.loads(zstandard.decompress(data))
 
 
-class _Block:
-    """Some documents as numbers of distinct words."""
-
-    def __init__(self):
-        self.numbers: dict[str, int] = defaultdict(lambda: len(self.numbers))
-        self.codes, self.docs, self.size = [], [], 0
-
-    def add(self, doc_id: int | None, text: str, marks: list[str]) -> None:
-        codes = np.fromiter(map(self.numbers.__getitem__, words_of(text, marks)), np.int32)
-        self.codes.append(codes)
-        self.docs.append((doc_id, len(codes)))
-        self.size += len(text) + 16
-
-    def asks(self, shares: int) -> Iterator[tuple[int, bytes]]:
-        """For each share of the table: the words it has to encode, how often they occur, and at which positions.
-
-        The first one also takes the documents' ids and lengths along.
-        """
-        words, codes, docs = list(self.numbers), np.concatenate(self.codes), self.docs
-        counts = np.bincount(codes, minlength=len(words))
-        at, ends = np.argsort(codes, kind="stable").astype(np.int32), np.cumsum(counts)
-        of = np.fromiter((crc32(w.encode()) % shares for w in words), np.int64, len(words))
-        order = np.argsort(of, kind="stable")
-        for some in np.split(order, np.flatnonzero(np.diff(of[order])) + 1):
-            places = [at[ends[w] - counts[w]:ends[w]] for w in some.tolist()]
-            yield int(of[some[0]]) if len(some) else 0, _shut(([words[w] for w in some.tolist()], counts[some], np.concatenate([*places, at[:0]]), docs))
-            docs = None
-
-
-def _lengths_to_places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """start, start + 1, ... for each start and length, all in a row."""
-    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+def _dealt(words: set[str], shares: int) -> dict[int, list[str]]:
+    """Words by the share of the table that encodes them, in order."""
+    dealt = defaultdict(list)
+    for word in sorted(words):
+        dealt[crc32(word.encode()) % shares].append(word)
+    return dealt
 
 
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -100,58 +72,49 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     ``tokenizer`` is the file of a byte-level vocabulary whose tokens lie within
     a word and the blank before it. Null texts count as empty, rows that repeat
-    stay, and so do null doc_ids. Other columns are not read. Give documents as
-    read from files, so that a repeated task meets them in the same order.
+    stay, and so do null doc_ids. Other columns are not read.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    shares = -(-(texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // BLOCK_BYTES) or 1
+    blocks = -(-(texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // BLOCK_BYTES) or 1
     marks = [t.content for t in _tokenizer(tokenizer).get_added_tokens_decoder().values()]
 
+    def shut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(doc_id=batch["doc_id"].astype("Int64"), text=batch["text"].map(_shut))
+
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, blocks, block = TaskContext.get().partitionId() << 32, 0, _Block()
-        rows = lambda: pd.DataFrame(block.asks(shares), columns=["share", "asked"]).assign(block=part + blocks)
+        now, words = 0, set()
+        rows = lambda: pd.DataFrame([(now, share, _shut(some)) for share, some in _dealt(words, blocks).items()], columns=["block", "share", "words"])
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype("Int64").tolist(), batch["text"], strict=True):
-                block.add(None if doc_id is pd.NA else doc_id, text, marks)
-                if block.size >= BLOCK_BYTES:
+            for block, text in zip(batch["block"].tolist(), batch["text"], strict=True):
+                if block != now:
                     yield rows()
-                    blocks, block = blocks + 1, _Block()
-        if block.docs:
-            yield rows()
+                    now, words = block, set()
+                words.update(words_of(_open(text), marks))
+        yield rows()
 
-    def encode_share(rows: pd.DataFrame) -> pd.DataFrame:
-        words, table = list({word for asked in rows["asked"] for word in _open(asked)[0]}), {}
+    def encode_share(asked: pd.DataFrame) -> pd.DataFrame:
+        words, table = list({word for some in asked["words"] for word in _open(some)}), {}
         for k in range(0, len(words), AT_ONCE):
             some = words[k:k + AT_ONCE]
             found = _tokenizer(tokenizer).encode_batch_fast(some, add_special_tokens=False)
             table.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(some, found, strict=True))
+        return asked[["block", "share"]].assign(ids=[_shut([table[word] for word in _open(some)]) for some in asked["words"]])
 
-        def answer(asked: bytes) -> bytes:
-            words, counts, places, docs = _open(asked)
-            ids = [table[word] for word in words]
-            return _shut((np.fromiter(map(len, ids), np.int64, len(ids)) // 4, b"".join(ids), counts, places, docs))
-
-        return rows[["block"]].assign(answer=rows["asked"].map(answer))
-
-    def put_back(rows: pd.DataFrame) -> pd.DataFrame:
-        answers = [_open(answer) for answer in rows["answer"]]
-        docs = next(a[-1] for a in answers if a[-1] is not None)
-        ends = np.cumsum([n for _, n in docs])
-        sizes = np.zeros(ends[-1], np.int64)
-        for lengths, _, counts, places, _ in answers:
-            sizes[places] = np.repeat(lengths, counts)
-        starts = np.cumsum(np.append(0, sizes))
-        text = np.empty(starts[-1], "<u4")
-        for lengths, ids, counts, places, _ in answers:
-            own = np.repeat(np.cumsum(lengths) - lengths, counts)
-            text[_lengths_to_places(starts[places], sizes[places])] = np.frombuffer(ids, "<u4")[_lengths_to_places(own, sizes[places])]
-        cuts = starts[np.append(0, ends)].tolist()
-        ids = [text[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
-        return pd.DataFrame({"doc_id": pd.array([doc_id for doc_id, _ in docs], "Int64"), "ids": ids})
-
-    asked = texts.mapInPandas(ask, "share long, asked binary, block long")
-    answered = asked.groupBy("share").applyInPandas(encode_share, "block long, answer binary")
-    return answered.groupBy("block").applyInPandas(put_back, "doc_id long, ids binary")
+    def put_back(texts: pd.DataFrame, encoded: pd.DataFrame) -> pd.DataFrame:
+        dealt = _dealt({word for text in texts["text"] for word in words_of(_open(text), marks)}, blocks)
+        table = {}
+        for share, ids in zip(encoded["share"].tolist(), encoded["ids"], strict=True):
+            table.update(zip(dealt.pop(share), _open(ids), strict=True))
+        ids = [b"".join(map(table.__getitem__, words_of(_open(text), marks))) for text in texts["text"]]
+        return pd.DataFrame({"doc_id": texts["doc_id"].astype("Int64"), "ids": ids})
+
+    blocked = (
+        texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+        .mapInPandas(shut, "doc_id long, text binary, block long").repartition("block").sortWithinPartitions("block")
+    )
+    encoded = blocked.mapInPandas(ask, "block long, share long, words binary").groupBy("share").applyInPandas(encode_share, "block long, share long, ids binary")
+    return blocked.groupBy("block").cogroup(encoded.groupBy("block")).applyInPandas(put_back, "doc_id long, ids binary")
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -161,8 +124,9 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     vocabulary. Bytes that are no text become replacement characters.
     """
 
+    piece = _pieces(tokenizer).__getitem__
+
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        piece = _pieces(tokenizer).__getitem__
         for batch in (rows[k:k + AT_ONCE] for rows in batches for k in range(0, len(rows), AT_ONCE)):
             text = [b"".join(map(piece, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace") for ids in batch["ids"]]
             yield batch.assign(doc_id=batch["doc_id"].astype("Int64"), text=pd.Series(text, batch.index, object))
