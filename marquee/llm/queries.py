@@ -122,8 +122,6 @@ def collocated_phrases(spark: SparkSession, root: str) -> DataFrame:
 
 def encoding_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of the text they decode to."""
-    path = tokenizer_file("byte_bpe_50k.json")
-    decoded = word_table.decode(word_table.encode(_table(spark, root, "documents"), path), path)
-    return decoded.select(
+    return word_table.encode(_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), decoded=True).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     )

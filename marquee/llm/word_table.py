@@ -67,9 +67,16 @@ def _dealt(words: set[str], shares: int) -> dict[int, list[str]]:
     return dealt
 
 
-def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
+def _text(ids: bytes, pieces: list[bytes]) -> str:
+    """What some ids stand for. Bytes that are no text become replacement characters."""
+    return b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
+
+
+def encode(docs: DataFrame, tokenizer: str, decoded: bool = False) -> DataFrame:
     """(doc_id, ids): the ids of each whole text, as little-endian unsigned 32-bit integers.
 
+    With ``decoded``, ``text`` is added as ``decode`` gives it, to check the ids while they are at hand.
+
     ``tokenizer`` is the file of a byte-level vocabulary whose tokens lie within
     a word and the blank before it. Null texts count as empty, rows that repeat
     stay, and so do null doc_ids. Other columns are not read.
@@ -77,6 +84,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     blocks = -(-(texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // BLOCK_BYTES) or 1
     marks = [t.content for t in _tokenizer(tokenizer).get_added_tokens_decoder().values()]
+    pieces = _pieces(tokenizer) if decoded else []
 
     def shut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -107,28 +115,29 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
         for share, ids in zip(encoded["share"].tolist(), encoded["ids"], strict=True):
             table.update(zip(dealt.pop(share), _open(ids), strict=True))
         ids = [b"".join(map(table.__getitem__, words_of(_open(text), marks))) for text in texts["text"]]
-        return pd.DataFrame({"doc_id": texts["doc_id"].astype("Int64"), "ids": ids})
+        text = {"text": pd.Series([_text(i, pieces) for i in ids], dtype=object)} if decoded else {}
+        return pd.DataFrame({"doc_id": texts["doc_id"].astype("Int64"), "ids": ids} | text)
 
     blocked = (
         texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
         .mapInPandas(shut, "doc_id long, text binary, block long").repartition("block").sortWithinPartitions("block")
     )
     encoded = blocked.mapInPandas(ask, "block long, share long, words binary").groupBy("share").applyInPandas(encode_share, "block long, share long, ids binary")
-    return blocked.groupBy("block").cogroup(encoded.groupBy("block")).applyInPandas(put_back, "doc_id long, ids binary")
+    return blocked.groupBy("block").cogroup(encoded.groupBy("block")).applyInPandas(put_back, "doc_id long, ids binary" + ", text string" * decoded)
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """(doc_id, ids, text): the text that each row's ids stand for.
 
     Every task joins ids to the table of pieces, which has the size of the
-    vocabulary. Bytes that are no text become replacement characters.
+    vocabulary.
     """
 
-    piece = _pieces(tokenizer).__getitem__
+    pieces = _pieces(tokenizer)
 
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in (rows[k:k + AT_ONCE] for rows in batches for k in range(0, len(rows), AT_ONCE)):
-            text = [b"".join(map(piece, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace") for ids in batch["ids"]]
-            yield batch.assign(doc_id=batch["doc_id"].astype("Int64"), text=pd.Series(text, batch.index, object))
+            text = pd.Series([_text(ids, pieces) for ids in batch["ids"]], batch.index, object)
+            yield batch.assign(doc_id=batch["doc_id"].astype("Int64"), text=text)
 
     return encoded.select("doc_id", "ids").mapInPandas(join, "doc_id long, ids binary, text string")
