@@ -12,7 +12,7 @@ before anything is grouped per person.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.credits import acting_credits
@@ -102,3 +102,31 @@ def frequent_costar_pairs(credits: DataFrame, k: int = 10) -> DataFrame:
     return top_k(shared_title_counts(credits), order, k).select(
         "rank", "nconst_a", "nconst_b", "shared_titles"
     )
+
+
+def similar_titles(credits: DataFrame, k: int = 5, max_error: float = 0.01) -> DataFrame:
+    """(tconst, rank, similar_tconst, score): the ``k`` titles most closely tied to each one by people who worked on both.
+
+    A person on ``t`` titles adds 1/t to each pair of them, so prolific people
+    add next to nothing but would form nearly all pairs. Each title leaves out
+    its most prolific people as long as they add up to less than half of
+    ``max_error``: no score is lower than the full one by more than that error,
+    and with ten people a title nobody with 20 / ``max_error`` titles forms any
+    pair. Titles that share nobody else are not returned.
+    """
+    people = credits.select("tconst", "nconst").distinct()
+    shares = people.groupBy("nconst").agg((1 / F.count("*")).alias("share"))
+    most_prolific_first = Window.partitionBy("tconst").orderBy("share", "nconst").rowsBetween(Window.unboundedPreceding, 0)
+    kept = (
+        people.join(shares, "nconst").withColumn("left_out", F.sum("share").over(most_prolific_first))
+        .where(F.col("left_out") > max_error * 0.499).select("nconst", "tconst", "share")
+    )
+    other = kept.select("nconst", F.col("tconst").alias("similar_tconst"))
+    pairs = (
+        kept.join(other, "nconst").where(F.col("tconst") < F.col("similar_tconst"))
+        .groupBy("tconst", "similar_tconst").agg(F.round(F.sum("share"), 9).alias("score"))  # rounded, as sums depend on their order
+    )
+    both = F.explode(F.array(F.struct("tconst", "similar_tconst"), F.struct(F.col("similar_tconst").alias("tconst"), F.col("tconst").alias("similar_tconst"))))
+    order = Window.partitionBy("tconst").orderBy(F.desc("score"), F.asc("similar_tconst"))
+    ranked = pairs.select(both.alias("pair"), "score").select("pair.*", "score").withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("tconst", F.col("rank").cast("bigint").alias("rank"), "similar_tconst", "score")

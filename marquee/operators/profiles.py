@@ -42,6 +42,20 @@ def person_profiles(people: DataFrame, credits: DataFrame, ratings: DataFrame) -
     )
 
 
+def top_title_changes(stored: DataFrame, credits: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """(nconst, old_top3[], new_top3[]) for the profiles whose best titles differ after ratings moved from ``old`` to ``new``.
+
+    Only people credited on a title whose rating moved can have a new list, so
+    no one else is ranked.
+    """
+    before, after = old.select("tconst", F.col("average_rating").alias("before")), new.select("tconst", F.col("average_rating").alias("after"))
+    moved = before.join(after, "tconst", "full").where(~F.col("before").eqNullSafe(F.col("after"))).select("tconst")
+    concerned = credits.join(moved, "tconst", "left_semi").select("nconst").distinct()
+    now = rankings.top_titles_by_person(credits.join(concerned, "nconst", "left_semi"), new, k=3)
+    both = stored.select("nconst", F.col("top3_movies").alias("old_top3")).join(now.withColumnRenamed("titles", "new_top3"), "nconst")
+    return both.where(~F.col("old_top3").eqNullSafe(F.col("new_top3")))
+
+
 PROFILE_FIELDS = ["primary_name", "birth_year", "death_year", "total_movies", "top3_movies", "collaborators"]
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.credits import acting_credits_rated
+from marquee.operators.credits import acting_credits, acting_credits_rated
 
 # Relative standard deviation of the distinct-count sketches: 0.5% gives a
 # 2% error bound about four standard deviations of room.
@@ -52,3 +52,24 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float = 0.01, slack: float
     everything = Window.partitionBy()  # over at most 1/support + 1 rows
     shares = groups.select(col, (F.col("_n") / F.sum("_n").over(everything)).alias("share"))
     return shares.where(F.col(col).isNotNull() & (F.col("share") >= min_share - slack / 2))
+
+
+def yearly_actors(credits: DataFrame, titles: DataFrame) -> DataFrame:
+    """(start_year, people): for each year, a sketch of the different people who acted in it.
+
+    Sketches of the same or other years can be merged without their credits.
+    With 2**16 registers an estimate is off by 0.4 % (one standard deviation).
+    """
+    years = titles.where("start_year is not null").select("tconst", "start_year")
+    return acting_credits(credits).join(years, "tconst").groupBy("start_year").agg(F.hll_sketch_agg("nconst", 16).alias("people"))
+
+
+def active_actors(yearly: DataFrame, span: int = 10) -> DataFrame:
+    """(start_year, actors, actors_10y): estimated people active in each year, and in the ``span`` years up to it."""
+    reach = yearly.select("start_year", "people", F.explode(F.sequence(F.lit(0), F.lit(span - 1))).alias("later"))
+    own = F.hll_union_agg(F.when(F.col("later") == 0, F.col("people")))
+    merged = reach.groupBy((F.col("start_year") + F.col("later")).alias("start_year")).agg(
+        F.count_if(F.col("later") == 0).alias("own"), F.hll_sketch_estimate(own).cast("double").alias("actors"),
+        F.hll_sketch_estimate(F.hll_union_agg("people")).cast("double").alias(f"actors_{span}y"),
+    )
+    return merged.where("own > 0").drop("own")

@@ -124,3 +124,17 @@ WITH a AS ({_ACTING_ROWS})
 SELECT x.nconst, list(y.nconst ORDER BY y.nconst) AS collaborators
 FROM a x JOIN a y ON x.tconst = y.tconst WHERE x.nconst <> y.nconst GROUP BY x.nconst
 """
+
+
+def similar_titles(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """For each title, the ``k`` most closely tied to it by the people who worked on both."""
+    return ops.similar_titles(catalog.credits(spark, root), k)
+
+
+# The full score of every pair of titles, which similar_titles may miss by its max_error.
+TITLE_TIES_SQL = """
+WITH d AS (SELECT DISTINCT tconst, nconst FROM title_principals),
+     w AS (SELECT nconst, 1.0::DOUBLE / count(*) AS share FROM d GROUP BY nconst)
+SELECT x.tconst, y.tconst AS similar_tconst, sum(share) AS score
+FROM d x JOIN d y ON x.nconst = y.nconst AND x.tconst <> y.tconst JOIN w ON w.nconst = x.nconst GROUP BY ALL
+"""

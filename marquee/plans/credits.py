@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import credits as ops
 from marquee.operators import people as people_ops
+from marquee.operators import sketches, votes as vote_ops
 from marquee.operators.ordering import top_k
-from marquee.plans.tables import load_title_table
+from marquee.plans.tables import store_title_table
+from marquee.plans.votes import VALID_VOTES_SQL
 from marquee.sources import catalog
+from marquee.workspace import new_run_dir
 
 ACTING = "(category LIKE '%actor%' OR category LIKE '%actress%' OR category LIKE '%self%')"
 
@@ -154,7 +159,7 @@ JOIN (SELECT tconst, list(nconst ORDER BY nconst) AS people FROM title_principal
 
 def known_for_titles_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Each person's known-for ids looked up in the stored title table: name, year and rating."""
-    return people_ops.known_for_titles(catalog.people(spark, root), load_title_table(spark, root))
+    return people_ops.known_for_titles(catalog.people(spark, root), store_title_table(spark, root))
 
 
 KNOWN_FOR_TITLES_LOOKUP_SQL = """
@@ -170,3 +175,54 @@ WITH pairs AS (
 SELECT p.nconst, p.tconst, tt.primary_title, tt.start_year, tt.average_rating
 FROM pairs p JOIN tt ON p.tconst = tt.tconst
 """
+
+
+def add_actor_years(credits: DataFrame, titles: DataFrame, path: str) -> None:
+    """Add a summary of who acted in each year of these credits to the ones stored at ``path``, which aren't read."""
+    sketches.yearly_actors(credits, titles).write.mode("append").partitionBy("start_year").parquet(path)
+
+
+def active_actors_by_year(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """How many different people act in each year and in the ten years up to it, estimated from stored yearly summaries."""
+    path = path or new_run_dir(spark, "actor-years")
+    add_actor_years(catalog.credits(spark, root), catalog.titles(spark, root), path)
+    return sketches.active_actors(spark.read.parquet(path))
+
+
+# The exact numbers.
+ACTIVE_ACTORS_BY_YEAR_SQL = """
+WITH a AS (
+  SELECT DISTINCT nconst, start_year FROM title_principals JOIN title_basics USING (tconst)
+  WHERE start_year IS NOT NULL AND (category LIKE '%actor%' OR category LIKE '%actress%' OR category LIKE '%self%')
+), y AS (SELECT start_year, count(*)::DOUBLE AS actors FROM a GROUP BY start_year)
+SELECT y.start_year, y.actors, count(DISTINCT a.nconst)::DOUBLE AS actors_10y
+FROM y JOIN a ON a.start_year BETWEEN y.start_year - 9 AND y.start_year GROUP BY y.start_year, y.actors
+"""
+
+
+def missing_catalogue_ids(spark: SparkSession, root: str) -> DataFrame:
+    """(source, id, mentions): title and person ids that are named somewhere but lack their own row in the catalogue."""
+    credits = catalog.credits(spark, root).dropDuplicates(["tconst", "ordering"])
+    known = F.explode(F.array_distinct(F.split("known_for_titles", ",")))
+    votes = vote_ops.valid_votes(catalog.vote_feed(spark, root))
+    named = lambda source, ids: ids.toDF("id").where("id <> ''").groupBy("id").agg(F.count("*").alias("mentions")).select(F.lit(source).alias("source"), "id", "mentions")
+    titles = [named("ratings", catalog.ratings(spark, root).select("tconst")), named("credit_titles", credits.select("tconst")),
+              named("known_for", catalog.people(spark, root).select(known)), named("votes", votes.select("tconst"))]
+    known_titles = catalog.titles(spark, root).select(F.col("tconst").alias("id"))
+    known_people = catalog.people(spark, root).select(F.col("nconst").alias("id"))
+    missing_titles = reduce(DataFrame.union, titles).join(known_titles, "id", "left_anti")
+    missing_people = named("credit_people", credits.select("nconst")).join(known_people, "id", "left_anti")
+    return missing_titles.union(missing_people).select("source", "id", "mentions")
+
+
+MISSING_CATALOGUE_IDS_SQL = f"""
+WITH c AS (SELECT DISTINCT tconst, ordering, nconst FROM title_principals), m AS (
+  SELECT 'ratings' AS source, tconst AS id FROM title_ratings UNION ALL SELECT 'credit_titles', tconst FROM c
+  UNION ALL SELECT 'known_for', unnest(list_distinct(string_split(known_for_titles, ','))) FROM name_basics
+  UNION ALL SELECT 'votes', tconst FROM ({VALID_VOTES_SQL}) UNION ALL SELECT 'credit_people', nconst FROM c
+)
+SELECT source, id, count(*) AS mentions FROM m
+WHERE id <> '' AND CASE source WHEN 'credit_people' THEN id NOT IN (SELECT nconst FROM name_basics)
+                               ELSE id NOT IN (SELECT tconst FROM title_basics) END
+GROUP BY source, id
+"""

@@ -7,20 +7,26 @@ existing target) and returns the table as read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import keyed, profiles, titles as title_ops
-from marquee.sources import catalog, staging
+from marquee.plans.votes import fold_log, read_ratings
+from marquee.schemas import RATING_SCHEMA, TITLE_SCHEMA
+from marquee.sources import catalog, staging, tsv
 from marquee.workspace import new_run_dir
 
 
-def build_title_table(spark: SparkSession, root: str) -> DataFrame:
-    return title_ops.title_table(catalog.titles(spark, root), catalog.ratings(spark, root))
+def store_title_table(spark: SparkSession, root: str) -> DataFrame:
+    """The keyed title table from the catalogue's own tables."""
+    table = title_ops.title_table(catalog.titles(spark, root), catalog.ratings(spark, root))
+    return keyed.table_load(table, "tconst", new_run_dir(spark, "title-table"))
 
 
-def load_title_table(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """The keyed title table: every title's attributes with its average rating."""
+def load_title_table(spark: SparkSession, titles_dump: str, ratings_dump: str, path: str | None = None) -> DataFrame:
+    """The keyed title table, from raw dumps: every title's attributes with its average rating."""
     path = path or new_run_dir(spark, "title-table")
-    return keyed.table_load(build_title_table(spark, root), "tconst", path)
+    titles, ratings = tsv.scan_tsv(spark, titles_dump, TITLE_SCHEMA), tsv.scan_tsv(spark, ratings_dump, RATING_SCHEMA)
+    return keyed.table_load(title_ops.title_table(titles, ratings), "tconst", path)
 
 
 LOAD_TITLE_TABLE_SQL = """
@@ -138,8 +144,7 @@ def title_table_scan(
 ) -> DataFrame:
     """Chosen columns of the keyed title table in key order, with positions;
     rows holding none of them are left out."""
-    table = load_title_table(spark, root)
-    return keyed.table_scan(table, "tconst", list(columns))
+    return keyed.table_scan(store_title_table(spark, root), "tconst", list(columns))
 
 
 TITLE_TABLE_SCAN_SQL = f"""
@@ -170,3 +175,22 @@ def catalogue_from_dumps(spark: SparkSession, dumps: dict[str, str], root: str)
 def refresh_title_table(stored: DataFrame, dump: DataFrame, path: str) -> DataFrame:
     """Write a new full dump as the title table at ``path``; returns what changed against the stored one."""
     return keyed.table_changes(stored, keyed.table_load(dump, "tconst", path), "tconst")
+
+
+def refresh_person_profiles(spark: SparkSession, root: str, stored: DataFrame, log: str, path: str, previous: str | None = None) -> DataFrame:
+    """Nightly run: fold the vote log into the ratings and bring ``stored`` person profiles up to date.
+
+    Writes below ``path`` the new ratings and the refreshed profiles, and
+    returns (nconst, old_top3, new_top3) for the people whose best titles
+    changed. Only people with a credit on a title whose rating moved are ranked
+    again. ``previous`` is the path of the last run, whose votes are not
+    applied again.
+    """
+    credits = catalog.credits(spark, root)
+    ratings = read_ratings(spark, previous) if previous else catalog.ratings(spark, root)
+    new = fold_log(ratings, log, path, keep_unvoted=True, previous=previous, decimals=6)
+    staging.stage_table(profiles.top_title_changes(stored, credits, ratings, new), f"{path}/changes")
+    changes = staging.read_staged(spark, f"{path}/changes")
+    updates = changes.select("nconst", F.col("new_top3").alias("top3_movies"))
+    keyed.table_load(keyed.table_upsert(stored, updates, "nconst"), "nconst", f"{path}/profiles")
+    return changes

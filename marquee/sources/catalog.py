@@ -21,6 +21,8 @@ CREDITS = "title_principals"
 PEOPLE = "name_basics"
 VOTE_FEED = "vote_stream"
 
+DATABASE = "database:"
+
 DUMPS = {TITLES: TITLE_SCHEMA, RATINGS: RATING_SCHEMA, CREDITS: CREDIT_SCHEMA, PEOPLE: PERSON_SCHEMA}
 
 
@@ -29,6 +31,9 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table below ``root``, or in the metastore's database ``x`` for a root of ``database:x``."""
+    if root.startswith(DATABASE):
+        return spark.table(f"{root.removeprefix(DATABASE)}.{name}")
     return spark.read.parquet(table_path(root, name))
 
 
@@ -53,7 +58,7 @@ def vote_feed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, VOTE_FEED)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.text(path)  # looks the path up and reads nothing
     except AnalysisException as e:
@@ -69,8 +74,20 @@ def load_dumps(spark: SparkSession, dumps: dict[str, str], root: str) -> None:
     ``dumps`` gives the path of each table's tab-separated dump, with a header
     line. Nothing is written when one of the tables exists already.
     """
-    existing = [path for name in dumps if _exists(spark, path := table_path(root, name))]
+    existing = [path for name in dumps if path_exists(spark, path := table_path(root, name))]
     if existing:
         raise FileExistsError(f"catalogue tables exist already: {existing}")
     for name, path in dumps.items():
         stage_table(scan_tsv(spark, path, DUMPS[name]), table_path(root, name))
+
+
+def bucket_by_title(spark: SparkSession, root: str, database: str, path: str, buckets: int) -> str:
+    """Store titles, ratings and credits below ``path`` as metastore tables bucketed by title; returns their root.
+
+    Joins on the title then need no shuffle. Choose ``buckets`` so that one
+    bucket of the credits fits a task. Fails if one of the tables exists.
+    """
+    for name in (TITLES, RATINGS, CREDITS):
+        dealt = read_table(spark, root, name).repartition(buckets, "tconst")
+        dealt.write.bucketBy(buckets, "tconst").sortBy("tconst").option("path", f"{path}/{name}").saveAsTable(f"{database}.{name}")
+    return f"{DATABASE}{database}"

@@ -20,7 +20,7 @@ from marquee.operators.votes import parse_votes
 from marquee.sources import vote_log
 from marquee.streaming import panes as pane_ops
 from marquee.streaming import views
-from marquee.streaming.sinks import replace_batch, start_batches
+from marquee.streaming.sinks import hour_of, hours_in, read_hours, replace_batch, start_batches
 
 _LANDED = "seq bigint, ts timestamp, tconst string, score double, minute timestamp, batch bigint"
 _REJECTED = "seq bigint, ts timestamp, line string, batch bigint"
@@ -75,11 +75,14 @@ def read_vote_log(spark: SparkSession, out: str) -> DataFrame:
     return logged.select(end.alias("period_end"), "tconst", "score", "minute")
 
 
+def _add_panes(lines: DataFrame, batch: int, out: str) -> None:
+    panes = pane_ops.minute_panes(parse_votes(lines))
+    replace_batch(panes.withColumn("hour", hour_of("minute")), out, batch, by=("hour",))
+
+
 def start_panes(feed: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Write each batch's vote counts and sums per minute and title."""
-    return start_batches(
-        feed, lambda lines, batch: replace_batch(pane_ops.minute_panes(parse_votes(lines)), out, batch), checkpoint, trigger
-    )
+    return start_batches(feed, lambda lines, batch: _add_panes(lines, batch, out), checkpoint, trigger)
 
 
 def read_panes(spark: SparkSession, out: str) -> DataFrame:
@@ -106,13 +109,13 @@ def _publish(lines: DataFrame, batch: int, out: AppOutputs, titles: DataFrame) -
     """
     spark = lines.sparkSession
     minutes = parse_votes(lines).select(F.date_trunc("minute", "ts").alias("minute")).distinct().persist()
-    panes = read_panes(spark, out.panes)
-    for folder, touched, rank in (
-        (out.top3, views.window_ends(minutes, 10), lambda p: views.top_titles(p, titles, 3)),
-        (out.trending, views.period_ends(minutes, 15), lambda p: views.trending(p, titles, 15)),
+    for folder, touched, reach, rank in (
+        (out.top3, views.window_ends(minutes, 10), 10, lambda p: views.top_titles(p, titles, 3)),
+        (out.trending, views.period_ends(minutes, 15), 30, lambda p: views.trending(p, titles, 15)),
     ):
-        reach = 10 if folder == out.top3 else 30
-        near = panes.join(views.minutes_before(touched, reach), "minute", "left_semi")
+        needed = views.minutes_before(touched, reach)
+        panes = read_hours(spark, out.panes, pane_ops.PANE_SCHEMA, hours_in(needed.select(hour_of("minute").alias("hour"))))
+        near = pane_ops.add_up(panes.join(needed, "minute", "left_semi"))
         ranked = rank(near).join(touched, "window_end", "left_semi")
         replace_batch(ranked.unionByName(touched, allowMissingColumns=True), folder, batch)
     minutes.unpersist()
@@ -134,7 +137,7 @@ def start_vote_app(feed: DataFrame, titles: DataFrame, root: str, trigger: str |
     def write(lines: DataFrame, batch: int) -> None:
         _land(lines, batch, out.votes, out.quarantine)
         _log(lines, batch, out.log, vote_log.PERIOD)
-        replace_batch(pane_ops.minute_panes(parse_votes(lines)), out.panes, batch)
+        _add_panes(lines, batch, out.panes)
         _publish(lines, batch, out, titles)
 
     return start_batches(feed, write, out.checkpoint, trigger)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PANE_SCHEMA = "minute timestamp, tconst string, n bigint, total double, batch bigint"
+PANE_SCHEMA = "minute timestamp, tconst string, n bigint, total double, hour bigint, batch bigint"
 
 
 def minute_panes(votes: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 No state is kept in the stream. Each batch drops the copies within itself and
 the lines that earlier batches took in, which a table of sequence numbers by
 hour tells; copies share their time, so only the batch's own hours are read.
+The folders of other hours are not even listed, so that a batch costs the same
+however long the query has been running.
 Every output of a batch goes to a folder of its own, which a replay after a
 failure replaces.
 """
@@ -11,10 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marquee.sources.catalog import path_exists
+
 _SEEN = "seq bigint, ts timestamp, hour bigint, batch bigint"
 
 
@@ -29,11 +33,27 @@ def replace_batch(rows: DataFrame, out: str, batch_id: int, fmt: str = "parquet"
     writer.option("partitionOverwriteMode", "dynamic").options(**options).partitionBy(*by, "batch").format(fmt).save(out)
 
 
+def hour_of(ts: str) -> Column:
+    """Number of whole hours since 1970 (UTC)."""
+    return F.floor(F.unix_seconds(ts) / 3600).cast("bigint")
+
+
+def hours_in(rows: DataFrame) -> list[int]:
+    return [r["hour"] for r in rows.select("hour").distinct().collect()]  # one row for each hour of a batch
+
+
+def read_hours(spark: SparkSession, path: str, schema: str, hours: list[int]) -> DataFrame:
+    """The rows of these hours in a table that batches wrote by hour."""
+    folders = [folder for hour in sorted(hours) if path_exists(spark, folder := f"{path}/hour={hour}")]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
 def _unseen(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
     """The lines of a batch that no earlier batch had, each once."""
-    numbered = batch.where("seq is not null").dropDuplicates(["seq", "ts"]).withColumn("hour", F.floor(F.unix_seconds("ts") / 3600))
-    hours = [r["hour"] for r in numbered.select("hour").distinct().collect()]  # one row for each hour
-    before = batch.sparkSession.read.schema(_SEEN).parquet(seen).where(F.col("hour").isin(hours) & (F.col("batch") != batch_id))
+    numbered = batch.where("seq is not null").dropDuplicates(["seq", "ts"]).withColumn("hour", hour_of("ts"))
+    before = read_hours(batch.sparkSession, seen, _SEEN, hours_in(numbered)).where(F.col("batch") != batch_id)
     new = numbered.join(before.select("hour", "seq"), ["hour", "seq"], "left_anti")
     return new.select(*batch.columns).union(batch.where("seq is null"))
 
@@ -42,15 +62,13 @@ def start_batches(
     feed: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
     """Start a query that hands each batch's new lines to ``write(lines, batch_id)``."""
-    seen, spark = f"{checkpoint}/seen", feed.sparkSession
-    empty = spark.createDataFrame([], _SEEN)
-    empty.write.mode("append").partitionBy("hour", "batch").parquet(seen)
+    seen = f"{checkpoint}/seen"
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         lines = _unseen(batch, seen, batch_id).persist()
         write(lines, batch_id)
-        numbered = lines.where("seq is not null").select("seq", "ts", F.floor(F.unix_seconds("ts") / 3600).alias("hour"))
+        numbered = lines.where("seq is not null").select("seq", "ts", hour_of("ts").alias("hour"))
         replace_batch(numbered, seen, batch_id, by=("hour",))
         lines.unpersist()
         batch.unpersist()
