@@ -7,7 +7,8 @@ more than the sequence has tokens, however large the corpus is:
    as long as the longest of their group.
 2. For these few sizes, column generation finds how often to use which
    combination in one sequence.
-3. Actual pieces take the places; what they leave free stays open.
+3. Actual pieces take the places: each place the longest piece that leaves room
+   for the others. A combination is used as long as such pieces fill sequences.
 4. The remaining pieces go, longest first, where they fit best.
 
 The plan says for each length which of its pieces go where. Spark numbers the
@@ -86,6 +87,21 @@ class _Plan:
         self.next[length] += count * each
         self.left[length] -= count * each
 
+    def choose(self, sizes: list[int], waiting: np.ndarray) -> list[int]:
+        """For each size the longest piece that leaves room for the sizes after it."""
+        chosen, room = [], self.capacity - sum(sizes)
+        for size in sizes:
+            room += size
+            fits = waiting[room::-1].copy()
+            for k in set(chosen):
+                if k <= room and chosen.count(k) == self.left[k]:
+                    fits[room - k] = False
+            if not fits.any():
+                break
+            chosen.append(room - int(fits.argmax()))
+            room -= chosen[-1]
+        return chosen
+
     def new(self, count: int) -> int:
         self.sequences += count
         return self.sequences - count
@@ -97,7 +113,7 @@ def plan(counts: dict[int, int], capacity: int, groups: int = GROUPS) -> pd.Data
     spaces: dict[int, list[tuple[int, int]]] = defaultdict(list)  # free tokens: (first sequence, how many)
     long = sorted((k for k in todo.left if k > capacity // 8), reverse=True)
     total = sum(todo.left[k] for k in long)
-    if total >= groups * groups:  # groups of fewer pieces leave more open than they save
+    if long:
         members, size, seen, last = defaultdict(list), 0, 0, -1
         for k in long:  # a length belongs to the group in which its first piece falls
             group = seen * groups // total
@@ -107,21 +123,20 @@ def plan(counts: dict[int, int], capacity: int, groups: int = GROUPS) -> pd.Data
         sizes = np.array(list(members))
         demand = np.array([sum(todo.left[k] for k in members[s]) for s in sizes], float)
         columns, uses = combinations(sizes, demand, capacity)
+        waiting = np.zeros(capacity + 1, bool)
+        waiting[long] = True
         for column, count in zip(columns.T, (uses + 1e-6).astype(int).tolist(), strict=True):
-            ranges = [(todo.new(count), count, 0)] if count else []
-            for size in np.repeat(sizes, column):
-                filled = []
-                for first, count, used in ranges:
-                    while count:
-                        k = next((k for k in members[size] if todo.left[k]), None)
-                        some = min(count, todo.left[k]) if k else count
-                        if k:
-                            todo.put(k, first, some, 1, used)
-                        filled.append((first, some, used + (k or 0)))
-                        first, count = first + some, count - some
-                ranges = filled
-            for first, count, used in ranges:
-                spaces[capacity - used].append((first, count))
+            while count:
+                chosen = todo.choose(np.repeat(sizes, column).tolist(), waiting)
+                if sum(chosen) < capacity:
+                    break
+                some = min(count, *(todo.left[k] // chosen.count(k) for k in chosen))
+                first, at = todo.new(some), 0
+                for k in dict.fromkeys(chosen):
+                    todo.put(k, first, some, chosen.count(k), at)
+                    at += k * chosen.count(k)
+                    waiting[k] = todo.left[k] > 0
+                count -= some
     open_ = np.zeros(capacity + 1, bool)
     open_[[k for k in spaces]] = True
     for length in sorted(todo.left, reverse=True):

@@ -136,6 +136,20 @@ def test_packing_places_every_piece_once(spark, texts):
     assert len(pieces) == len(texts) and len(sequences) <= 1.03 * sum(map(len, ids)) / 64 + 2
 
 
+@pytest.mark.parametrize("pieces", [1, 40, 5000])
+def test_packing_plan_comes_close_to_the_fewest_sequences(pieces):
+    draw = np.random.default_rng(pieces)
+    counts = Counter(np.minimum(draw.lognormal(5.5, 1.2, pieces).astype(int) + 1, 2048).tolist())
+    plan, used, placed = packing.plan(counts, 2048), Counter(), Counter()
+    ends = [*plan["first"][1:], 0]
+    for row, end in zip(plan.itertuples(), ends, strict=True):
+        for n in range((end or counts[row.length]) - row.first):
+            used[row.sequence + n // row.each] += row.length
+            placed[row.length] += 1
+    assert placed == counts and max(used.values()) <= 2048
+    assert len(used) <= -(-sum(k * n for k, n in counts.items()) // 2048) * 1.002 + 1
+
+
 def test_token_files_round_trip(spark, texts):
     folder = new_run_dir(spark, "tokens")
     token_files.write_tokens(_docs(spark, texts), folder, tokenizer_file("word_bpe_49k.json"), end_id=2)
