@@ -8,6 +8,7 @@ are looked up in the folder that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,11 @@ def tokenizer_file(name: str) -> str:
 
 
 def personal_data_replaced(spark: SparkSession, root: str) -> DataFrame:
-    """All documents, with surrogates in the place of personal data."""
-    key = os.environ.get("SURROGATE_KEY", "rotate this key for each release")
+    """All documents, with surrogates in the place of personal data.
+
+    Set SURROGATE_KEY to get the same surrogates again; else each run draws a key of its own.
+    """
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex()
     return surrogates.replace_personal_data(_table(spark, root, "documents"), key)
 
 

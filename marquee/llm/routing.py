@@ -162,19 +162,30 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 10) -> DataFrame:
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                batch["parts"] = list(router.parts(np.stack(batch["embedding"].to_numpy()))[:, : router.probes])
+                order = router.parts(np.stack(batch["embedding"].to_numpy()))
+                batch["parts"] = [own if asks else own[:1] for own, asks in zip(order, batch["asks"], strict=True)]
                 yield batch
 
     routed = staged(rows.mapInPandas(route, "vec_id long, embedding array<double>, asks boolean, parts array<int>"), "routed-vectors")
     # Large parts are searched in blocks, and so are many queries.
-    blocks = {r["part"]: -(-r["count"] // BLOCK_ROWS) for r in routed.groupBy(F.col("parts")[0].alias("part")).count().collect()}
+    held = {r["part"]: r["count"] for r in routed.groupBy(F.col("parts")[0].alias("part")).count().collect()}
+    blocks = {part: -(-n // BLOCK_ROWS) for part, n in held.items()}
+
+    def enough(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Queries go to the settled number of parts, and on until these hold k rows beside the query's own."""
+        for batch in batches:
+            for i, order in enumerate(parts := batch["parts"].tolist()):
+                rows = np.cumsum([held.get(part, 0) for part in order])
+                parts[i] = order[: max(router.probes, int(np.searchsorted(rows, k + 1)) + 1)]
+            yield batch.assign(parts=parts)
+
     turns = max(1, -(-asking // QUERY_ROWS))
     of = F.create_map(*[F.lit(x) for item in blocks.items() for x in item])
     spread = lambda label, n: F.pmod(F.xxhash64(F.lit(label), "vec_id"), n).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), (n - 1).cast("int")))
     stored = routed.withColumn("part", F.col("parts")[0]).withColumn("block", spread("row", of[F.col("part")])).withColumn("turn", every(F.lit(turns)))
     asked = (
-        routed.where("asks").withColumn("part", F.explode("parts")).where(of[F.col("part")].isNotNull())
+        routed.where("asks").mapInPandas(enough, routed.schema).withColumn("part", F.explode("parts")).where(of[F.col("part")].isNotNull())
         .withColumn("block", every(of[F.col("part")])).withColumn("turn", spread("query", F.lit(turns)))
     )
     key, columns = ["part", "block", "turn"], ["part", "block", "turn", "vec_id", "embedding"]

@@ -223,6 +223,15 @@ def test_nearest_vectors_recall_and_order(spark):
     assert len(rows) == 75 and hits >= 0.9 * 750
 
 
+@pytest.mark.parametrize("rows", [8, 157, 231])
+def test_queries_in_small_clusters_find_all_they_can(spark, rows):
+    draw = np.random.default_rng(rows)
+    x = draw.normal(size=(12, 16))[np.minimum(draw.geometric(0.3, rows), 12) - 1] * 20 + draw.normal(size=(rows, 16))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = Counter(r["query_id"] for r in routing.nearest_vectors(vectors, F.lit(True)).collect())
+    assert found == dict.fromkeys(range(rows), min(10, rows - 1))
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # Names, numbers and addresses are made up for this test.
     texts = ["Write to jo.doe@mail.example.com or JO.DOE@MAIL.EXAMPLE.COM, 10.20.30.40.", "Card 4111 1111 1111 1111 = 4111111111111111",
