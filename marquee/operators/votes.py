@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.votes import is_valid_vote_line, vote_score, vote_tconst
+from marquee.functions.votes import is_valid_vote_line, trimmed_line
 
 
-def parse_votes(feed: DataFrame) -> DataFrame:
-    """(seq, ts, tconst, score) for the well-formed lines of ``feed`` (no de-duplication)."""
+def parse_votes(feed: DataFrame, *keep: str) -> DataFrame:
+    """(seq, ts, tconst, score) and the columns ``keep`` for the well-formed lines of ``feed`` (no de-duplication)."""
+    line = trimmed_line("line")  # of a well-formed line only the ends need to be cut off
     return feed.where(is_valid_vote_line("line")).select(
-        "seq", "ts", vote_tconst("line").alias("tconst"), vote_score("line").alias("score")
+        "seq", "ts", F.substring_index(line, "\t", 1).alias("tconst"), F.substring_index(line, "\t", -1).try_cast("double").alias("score"), *keep
     )
 
 
