@@ -38,16 +38,20 @@ def read_archive(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(out).select(F.col("value").alias("line"))
 
 
-def _land(lines: DataFrame, batch: int, votes_out: str, quarantine_out: str) -> None:
-    votes = parse_votes(lines).withColumn("minute", F.date_trunc("minute", "ts"))
-    replace_batch(votes, votes_out, batch)
+def _parse(lines: DataFrame) -> DataFrame:
+    """(seq, ts, tconst, score, minute, slice) votes of a batch."""
+    return parse_votes(lines, "minute", "slice")
+
+
+def _land(lines: DataFrame, votes: DataFrame, batch: int, votes_out: str, quarantine_out: str) -> None:
+    replace_batch(votes.drop("slice"), votes_out, batch)
     replace_batch(lines.where(~is_valid_vote_line("line")).select("seq", "ts", "line"), quarantine_out, batch)
 
 
 def start_ingest(feed: DataFrame, votes_out: str, quarantine_out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Land the parsed votes (seq, ts, tconst, score, minute) and, in a folder of
     their own, the malformed lines (seq, ts, line), from one pass over the feed."""
-    return start_batches(feed, lambda lines, batch: _land(lines, batch, votes_out, quarantine_out), checkpoint, trigger)
+    return start_batches(feed, lambda lines, batch: _land(lines, _parse(lines), batch, votes_out, quarantine_out), checkpoint, trigger)
 
 
 def read_landed_votes(spark: SparkSession, out: str) -> DataFrame:
@@ -58,14 +62,14 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(_REJECTED).parquet(out).drop("batch")
 
 
-def _log(lines: DataFrame, batch: int, out: str, period: str) -> None:
-    rows = vote_log.log_rows(parse_votes(lines), period)
+def _log(votes: DataFrame, batch: int, out: str, period: str) -> None:
+    rows = vote_log.log_rows(votes, period)
     replace_batch(rows, out, batch, "csv", by=("period",), **vote_log.LOG_OPTIONS)
 
 
 def start_vote_log(feed: DataFrame, out: str, checkpoint: str, trigger: str | None = None, period: str = vote_log.PERIOD) -> StreamingQuery:
     """Write stamped votes into one folder per period, named by its end."""
-    return start_batches(feed, lambda lines, batch: _log(lines, batch, out, period), checkpoint, trigger)
+    return start_batches(feed, lambda lines, batch: _log(_parse(lines), batch, out, period), checkpoint, trigger)
 
 
 def read_vote_log(spark: SparkSession, out: str) -> DataFrame:
@@ -75,19 +79,19 @@ def read_vote_log(spark: SparkSession, out: str) -> DataFrame:
     return logged.select(end.alias("period_end"), "tconst", "score", "minute")
 
 
-def _add_panes(lines: DataFrame, batch: int, out: str) -> None:
-    panes = pane_ops.minute_panes(parse_votes(lines))
+def _add_panes(votes: DataFrame, batch: int, out: str) -> None:
+    panes = pane_ops.sliced_panes(votes, "slice")
     replace_batch(panes.withColumn("hour", hour_of("minute")), out, batch, by=("hour",))
 
 
 def start_panes(feed: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Write each batch's vote counts and sums per minute and title."""
-    return start_batches(feed, lambda lines, batch: _add_panes(lines, batch, out), checkpoint, trigger)
+    return start_batches(feed, lambda lines, batch: _add_panes(_parse(lines), batch, out), checkpoint, trigger)
 
 
 def read_panes(spark: SparkSession, out: str) -> DataFrame:
-    """The (minute, tconst, n, total) panes of all batches together."""
-    return pane_ops.add_up(spark.read.schema(pane_ops.PANE_SCHEMA).parquet(out))
+    """The (minute, tconst, n, total) panes of all batches; a minute and title may have several, which views add up."""
+    return spark.read.schema(pane_ops.PANE_SCHEMA).parquet(out).select("minute", "tconst", "n", "total")
 
 
 @dataclass
@@ -101,22 +105,22 @@ class AppOutputs:
             setattr(self, name, f"{self.root}/{name}")
 
 
-def _publish(lines: DataFrame, batch: int, out: AppOutputs, titles: DataFrame) -> None:
+def _publish(votes: DataFrame, batch: int, out: AppOutputs, titles: DataFrame) -> None:
     """Rank the windows anew that hold votes of this batch.
 
     A row without a title marks every window that was ranked, so that readers
     know it even if nothing is left in it.
     """
-    spark = lines.sparkSession
-    minutes = parse_votes(lines).select(F.date_trunc("minute", "ts").alias("minute")).distinct().persist()
+    spark = votes.sparkSession
+    minutes = votes.select("minute").distinct().persist()
     for folder, touched, reach, rank in (
         (out.top3, views.window_ends(minutes, 10), 10, lambda p: views.top_titles(p, titles, 3)),
         (out.trending, views.period_ends(minutes, 15), 30, lambda p: views.trending(p, titles, 15)),
     ):
         needed = views.minutes_before(touched, reach)
         panes = read_hours(spark, out.panes, pane_ops.PANE_SCHEMA, hours_in(needed.select(hour_of("minute").alias("hour"))))
-        near = pane_ops.add_up(panes.join(needed, "minute", "left_semi"))
-        ranked = rank(near).join(touched, "window_end", "left_semi")
+        near = panes.join(F.broadcast(needed), "minute", "left_semi")
+        ranked = rank(near).join(F.broadcast(touched), "window_end", "left_semi")
         replace_batch(ranked.unionByName(touched, allowMissingColumns=True), folder, batch)
     minutes.unpersist()
 
@@ -135,9 +139,11 @@ def start_vote_app(feed: DataFrame, titles: DataFrame, root: str, trigger: str |
     out = AppOutputs(root)
 
     def write(lines: DataFrame, batch: int) -> None:
-        _land(lines, batch, out.votes, out.quarantine)
-        _log(lines, batch, out.log, vote_log.PERIOD)
-        _add_panes(lines, batch, out.panes)
-        _publish(lines, batch, out, titles)
+        votes = _parse(lines).persist()
+        _land(lines, votes, batch, out.votes, out.quarantine)
+        _log(votes, batch, out.log, vote_log.PERIOD)
+        _add_panes(votes, batch, out.panes)
+        _publish(votes, batch, out, titles)
+        votes.unpersist()
 
     return start_batches(feed, write, out.checkpoint, trigger)

@@ -3,16 +3,25 @@
 All windows are epoch-aligned in UTC and half-open, [end - size, end). A pane
 of minute ``m`` belongs to the windows ending at ``m + j`` minutes for
 j = 1..size; each pane is expanded to those ends and the panes are summed per
-(window end, title). Rankings take the first ``k`` titles per window by mean
-score descending, then tconst ascending; the ``row_number <= k`` filter keeps
-only ``k`` rows per window and task before the shuffle.
+(window end, title). A minute and title may have several panes. Rankings take
+the first ``k`` titles per window by mean score descending, then tconst
+ascending, and expand only the panes of titles that can still get there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.streaming.panes import dealt_by
+
+# How many of a minute's best panes name the titles that set the marks of a ranking, for each place.
+PACE_SETTERS = 8
+# Up to so many titles are sent to all tasks.
+FEW_TITLES = 500_000
+
 
 def _plus_minutes(ts: Column | str, minutes: Column | int) -> Column:
     col = F.col(ts) if isinstance(ts, str) else ts
@@ -53,6 +62,10 @@ def minutes_before(ends: DataFrame, reach: int) -> DataFrame:
 def sliding_avg(panes: DataFrame, size_minutes: int = 10) -> DataFrame:
     """(window_end, tconst, avg_score): mean score per title over windows of
     ``size_minutes`` ending at every whole minute."""
+    return _sliding_avg(dealt_by(panes, "tconst"), size_minutes)
+
+
+def _sliding_avg(panes: DataFrame, size_minutes: int) -> DataFrame:
     expanded = _expand(panes, size_minutes)
     return expanded.groupBy("window_end", "tconst").agg(
         (F.sum("total") / F.sum("n")).alias("avg_score")
@@ -80,6 +93,40 @@ def rank_per_window(scores: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("window_end", F.col("rank").cast("bigint").alias("rank"), "tconst", "avg_score")
 
 
+def _best(
+    panes: DataFrame, averages: Callable[[DataFrame, int], DataFrame], minutes: int, k: int, titles: DataFrame | None = None
+) -> DataFrame:
+    """``rank_per_window`` of the ``averages`` over windows of ``minutes``, among ``titles`` if given.
+
+    A mean is never above the best pane in it. So the k-th place among a few
+    titles with good panes is a mark that each ranked title reaches with one of
+    its panes, and all other titles are left out before windows are formed.
+    """
+    def known(ids: DataFrame) -> DataFrame:
+        return ids if titles is None else ids.join(titles.select("tconst"), "tconst", "left_semi")
+
+    def panes_of(ids: DataFrame) -> DataFrame:
+        ids = ids.localCheckpoint()
+        return panes.join(F.broadcast(ids) if ids.count() <= FEW_TITLES else ids, "tconst", "left_semi")
+
+    mean = F.col("total") / F.col("n")
+    best_first = Window.partitionBy("minute").orderBy(F.desc("mean"), "tconst")
+    good = dealt_by(panes, "minute").select("minute", "tconst", mean.alias("mean")).withColumn("place", F.row_number().over(best_first))
+    setters = known(good.where(F.col("place") <= PACE_SETTERS * k).select("tconst").distinct())
+    marks = rank_per_window(averages(panes_of(setters), minutes), k).where(F.col("rank") == k)
+    # A pane counts in several windows; the lowest of their marks holds. Where one has fewer than k titles, none does.
+    inside = F.explode(F.sequence(F.lit(1), F.lit(minutes)))
+    lowest = (
+        marks.select("avg_score", "tconst", "window_end", inside.alias("j"))
+        .groupBy(_plus_minutes("window_end", -F.col("j")).alias("minute"))
+        .agg(F.count("*").alias("windows"), F.min("avg_score").alias("mark"), F.max("tconst").alias("last"))
+        .where(F.col("windows") == minutes).drop("windows")
+    )
+    reaches = F.col("mark").isNull() | (mean > F.col("mark")) | ((mean > F.col("mark") - 1e-9) & (F.col("tconst") <= F.col("last")))
+    contenders = known(panes.join(F.broadcast(lowest), "minute", "left").where(reaches).select("tconst").distinct())
+    return rank_per_window(averages(panes_of(contenders), minutes), k)
+
+
 def _named(ranked: DataFrame, titles: DataFrame) -> DataFrame:
     """Names for the few titles that were ranked."""
     named = ranked.join(titles.select("tconst", "primary_title"), "tconst")
@@ -88,28 +135,23 @@ def _named(ranked: DataFrame, titles: DataFrame) -> DataFrame:
 
 def top_ids(panes: DataFrame, k: int = 3, size_minutes: int = 10) -> DataFrame:
     """The ``k`` best title ids per sliding window, unknown ids included."""
-    return rank_per_window(sliding_avg(panes, size_minutes), k)
+    return _best(panes, _sliding_avg, size_minutes, k)
 
 
 def top_titles(panes: DataFrame, titles: DataFrame, k: int = 3, size_minutes: int = 10) -> DataFrame:
-    """The ``k`` best known titles per sliding window, with names.
-
-    Panes of unknown ids are dropped before windowing, so they take no place.
-    """
-    known = panes.join(titles.select("tconst"), "tconst", "left_semi")
-    return _named(rank_per_window(sliding_avg(known, size_minutes), k), titles)
+    """The ``k`` best known titles per sliding window, with names; unknown ids take no place."""
+    return _named(_best(panes, _sliding_avg, size_minutes, k, titles), titles)
 
 
 def top_titles_weighted(panes: DataFrame, titles: DataFrame, k: int = 3, span_minutes: int = 19) -> DataFrame:
     """The ``k`` best known titles per minute by the triangular weighted mean."""
-    known = panes.join(titles.select("tconst"), "tconst", "left_semi")
-    return _named(rank_per_window(weighted_avg(known, span_minutes), k), titles)
+    return _named(_best(panes, weighted_avg, span_minutes, k, titles), titles)
 
 
 def period_counts(panes: DataFrame, period_minutes: int = 15) -> DataFrame:
     """(window_end, tconst, n): votes per title in tumbling periods."""
     end = _period_end("minute", period_minutes)
-    return panes.groupBy(end.alias("window_end"), "tconst").agg(F.sum("n").alias("n"))
+    return dealt_by(panes, "tconst").groupBy(end.alias("window_end"), "tconst").agg(F.sum("n").alias("n"))
 
 
 def trending(panes: DataFrame, titles: DataFrame, period_minutes: int = 15) -> DataFrame:

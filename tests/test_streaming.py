@@ -128,6 +128,26 @@ def test_application_publishes_the_batch_rankings(spark, data_dir, feed_parts):
     assert jobs.read_vote_log(spark, out.log).count() == votes.count()
 
 
+def test_busy_minutes_are_shared_and_rankings_stay_whole(spark, monkeypatch):
+    """Made-up votes: many titles with equal means, fractions, and a title that is only good in some minutes."""
+    monkeypatch.setattr("marquee.streaming.sinks.LINES_PER_TASK", 100)
+    monkeypatch.setattr("marquee.streaming.panes.PANES_PER_TASK", 50)
+    feed_dir, run = _fresh(), _fresh()
+    spark.range(6000).selectExpr(
+        "id AS seq", "timestamp_seconds(1772755200 + id % 1800) AS ts",
+        "concat('tt', (id * 7919) % 211, '\t', CASE WHEN id % 5 = 0 THEN '10' ELSE cast((id * 31) % 8 AS string) || '.5' END) AS line",
+    ).repartition(3).write.mode("append").parquet(feed_dir)
+    run_to_end(jobs.start_panes(feeds.read_vote_feed(spark, feed_dir), f"{run}/panes", f"{run}/ck"))
+    panes = jobs.read_panes(spark, f"{run}/panes")
+    assert panes.agg(F.sum("n")).first()[0] == 6000
+    assert len([f for f in panes.inputFiles()]) > 8  # 1800 seconds fall in one or two hours, so tasks shared them
+    titles = spark.range(0, 211, 2).selectExpr("concat('tt', id) AS tconst", "'T' AS primary_title")
+    known = panes.join(titles, "tconst", "left_semi")
+    assert Counter(views.top_ids(panes).collect()) == Counter(views.rank_per_window(views.sliding_avg(panes)).collect())
+    for got, scores in ((views.top_titles(panes, titles), views.sliding_avg(known)), (views.top_titles_weighted(panes, titles), views.weighted_avg(known))):
+        assert Counter(got.drop("primary_title").collect()) == Counter(views.rank_per_window(scores).collect())
+
+
 def test_lines_without_number_are_never_copies(spark, data_dir):
     folder, run = _fresh(), _fresh()
     spark.read.parquet(f"{data_dir}/odd/vote_stream.parquet").select("line").limit(5000).write.mode("append").parquet(folder)
