@@ -127,3 +127,15 @@ def test_profile_json_carries_the_profile(spark, data_dir):
     for key, record in exported.items():
         expected = {k: v for k, v in profiles[key].items() if k != "nconst"}
         assert record == expected
+
+
+def test_similar_titles_tasks_grow_with_the_credits(spark, monkeypatch):
+    """Made-up credits: 40 people on five titles each, all titles of a person tied equally."""
+    from marquee.operators import collaborators
+
+    monkeypatch.setattr(collaborators, "CREDITS_PER_TASK", 10)
+    credits = spark.range(200).selectExpr("concat('tt', id) AS tconst", "concat('nm', id div 5) AS nconst")
+    similar = collaborators.similar_titles(credits)
+    assert similar.rdd.getNumPartitions() == 20
+    got = {(r["tconst"], r["similar_tconst"], r["score"]) for r in similar.collect()}
+    assert got == {(f"tt{a}", f"tt{b}", 0.2) for a in range(200) for b in range(a // 5 * 5, a // 5 * 5 + 5) if a != b}
