@@ -12,9 +12,9 @@ longer phrase and none of its own.
 from __future__ import annotations
 
 import re
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -24,23 +24,27 @@ from marquee.llm.staging import staged
 
 KNOWN_RUNS = 300_000  # counted in a task's memory before they are handed on
 _PIECE_END = re.compile(rb"[.,;:!?\n-\r]")
-_RUNS = "lang string, phrase binary, n long"
+NODE_PARTS = 4096  # into which nodes are dealt; each part is counted by one task
+_RUNS = "lang string, part int, n long, phrases binary"
 
 
 def _hand_on(counts: dict[str, Counter]) -> pd.DataFrame:
-    rows = []
+    rows = defaultdict(list)
     for lang, runs in counts.items():
         for run, n in runs.items():
             if run[0] != b".":
-                rows.append((lang, b" ".join(run).partition(b" .")[0], n))
+                node = b" ".join(run[:-1]).partition(b" .")[0]
+                rows[lang, zlib.crc32(node) % NODE_PARTS, n].append(node if run[-1] == b"." else node + b" " + run[-1])
     counts.clear()
-    return pd.DataFrame(rows, columns=["lang", "phrase", "n"])
+    return pd.DataFrame([(*key, b"\n".join(sorted(phrases))) for key, phrases in rows.items()], columns=["lang", "part", "n", "phrases"])
 
 
 def longest_runs(docs: DataFrame, words: int) -> DataFrame:
-    """(lang, phrase, n): each run of ``words`` words within a piece, and the shorter runs at the pieces' ends.
+    """(lang, part, phrase, n): each run of ``words`` words within a piece, and the shorter runs at the pieces' ends.
 
     Every word begins exactly one run. Runs are added up in each task first.
+    They travel as lists of those that occur equally often, and all that leave
+    the same node meet in one part.
     """
     ends = b" ." * (words - 1) + b" "  # a full stop is never a word, so it can fill a run up
 
@@ -55,11 +59,25 @@ def longest_runs(docs: DataFrame, words: int) -> DataFrame:
         yield _hand_on(counts)
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return _add_up(texts.mapInPandas(count, _RUNS).withColumn("phrase", F.col("phrase").cast("string")))
+    lists = texts.mapInPandas(count, _RUNS).repartition("lang", "part")
+    return lists.select("lang", "part", F.explode(F.split(F.col("phrases").cast("string"), "\n")).alias("phrase"), "n")
 
 
 def _add_up(runs: DataFrame) -> DataFrame:
-    return runs.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return runs.groupBy(*[c for c in runs.columns if c != "n"]).agg(F.sum("n").alias("n"))
+
+
+def _flow_on(runs: DataFrame, words: int, min_count: int) -> DataFrame:
+    """Let the runs of up to ``words`` words flow into their nodes, and keep the frequent ones of that length.
+
+    ``words`` is null in what still flows, and the length of the runs kept.
+    """
+    row = lambda phrase, size: F.struct(phrase.alias("phrase"), size.cast("int").alias("words"))
+    kept, node = row(F.col("phrase"), F.lit(words)), row(_first("phrase", words - 1), F.lit(None))
+    frequent = (F.col("n") >= min_count) & (F.size(F.split("phrase", " ")) == words)
+    to = F.when(F.col("words").isNotNull(), F.array(row(F.col("phrase"), F.col("words")))).when(frequent, F.array(kept, node)).otherwise(F.array(node))
+    others = [c for c in runs.columns if c not in ("phrase", "words")]
+    return runs.select(*others, F.explode(to).alias("to")).select(*others, "to.*")
 
 
 def _first(phrase: str, k: Column | int) -> Column:
@@ -79,15 +97,13 @@ def phrases(docs: DataFrame, most_words: int = 3, min_count: int = 10, part_shar
     to Z. Null texts count as empty, null languages as ``und``, and repeated
     rows as often as they occur. Other columns are not read.
     """
-    runs, frequent = staged(longest_runs(docs, most_words), "word-runs"), []
+    runs = longest_runs(docs, most_words).withColumn("words", F.lit(None).cast("int"))
     for words in range(most_words, 0, -1):
-        whole = runs.where(F.col("n") >= min_count).withColumn("words", F.size(F.split("phrase", " ")))
-        frequent.append(whole.where(F.col("words") == words))
-        if words == 1:
-            totals = staged(runs.groupBy("lang").agg(F.sum("n").alias("total")), "word-totals")
-        else:  # what flows out of a node and what ends there
-            runs = staged(_add_up(runs.select("lang", _first("phrase", words - 1).alias("phrase"), "n")), "word-runs")
-    frequent = staged(reduce(DataFrame.union, frequent), "frequent-runs")
+        runs = _flow_on(_add_up(runs), words, min_count)
+        if words == most_words - 1:  # shorter runs leave nodes of several parts
+            runs = staged(_add_up(runs).drop("part"), "word-runs")
+    runs = staged(_add_up(runs), "frequent-runs")
+    frequent, totals = runs.where("words is not null"), runs.where("words is null").select("lang", F.col("n").alias("total"))
     found = frequent.where("words > 1").withColumnRenamed("n", "a")
 
     longer = found.where("words > 2").withColumn("parts", F.split("phrase", " ")).select(

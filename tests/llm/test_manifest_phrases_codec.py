@@ -110,6 +110,16 @@ def test_phrases(spark, rows, monkeypatch, most, memory):
     assert len(got) > 40 and sorted(map(tuple, got)) == sorted(_phrases(rows, most, 5, 40))
 
 
+def test_rare_runs_are_not_stored(spark, monkeypatch):
+    """A made-up text of 40 words in random order: nearly every run of three words occurs once."""
+    stored, store = [], collocations.staged
+    monkeypatch.setattr(collocations, "staged", lambda df, label: stored.append(store(df, label)) or stored[-1])
+    words = [f"w{i}" for i in np.random.default_rng(2).integers(0, 40, 6000)]
+    assert len(set(zip(words, words[1:], words[2:], strict=False))) > 5000
+    collocations.phrases(spark.createDataFrame([(1, " ".join(words), "en")], "doc_id long, text string, lang string"))
+    assert stored and max(table.count() for table in stored) < 2000  # 1600 pairs of words
+
+
 @pytest.mark.parametrize("block", [16 << 20, 2000])
 def test_word_table_encodes_and_decodes_as_the_tokenizer(spark, rows, tmp_path, monkeypatch, block):
     monkeypatch.setattr(word_table, "BLOCK_BYTES", block)
