@@ -107,7 +107,8 @@ def _best(
 
     def panes_of(ids: DataFrame) -> DataFrame:
         ids = ids.localCheckpoint()
-        return panes.join(F.broadcast(ids) if ids.count() <= FEW_TITLES else ids, "tconst", "left_semi")
+        theirs = panes.join(F.broadcast(ids) if ids.count() <= FEW_TITLES else ids, "tconst", "left_semi")
+        return dealt_by(theirs, "tconst")  # a task that reads panes may hold far more than it could form windows of
 
     mean = F.col("total") / F.col("n")
     best_first = Window.partitionBy("minute").orderBy(F.desc("mean"), "tconst")

@@ -148,6 +148,23 @@ def test_busy_minutes_are_shared_and_rankings_stay_whole(spark, monkeypatch):
         assert Counter(got.drop("primary_title").collect()) == Counter(views.rank_per_window(scores).collect())
 
 
+def test_windows_are_formed_in_tasks_of_bounded_size(spark, monkeypatch):
+    """Made-up panes of a few busy titles, all read by one task."""
+    monkeypatch.setattr("marquee.streaming.panes.PANES_PER_TASK", 50)
+    panes = spark.range(0, 3000, 1, 1).selectExpr(
+        "timestamp_seconds(1772755200 + 60 * (id % 100)) AS minute", "concat('tt', id % 30) AS tconst", "1L AS n", "cast(id % 7 AS double) AS total"
+    )
+    formed = []
+
+    def averages(some, minutes):
+        formed.append((some.count(), some.rdd.getNumPartitions()))
+        return views._sliding_avg(some, minutes)
+
+    ranked = views._best(panes, averages, 10, 3)
+    assert len(formed) == 2 and all(tasks >= n // 50 > 8 for n, tasks in formed)
+    assert Counter(ranked.collect()) == Counter(views.rank_per_window(views.sliding_avg(panes)).collect())
+
+
 def test_lines_without_number_are_never_copies(spark, data_dir):
     folder, run = _fresh(), _fresh()
     spark.read.parquet(f"{data_dir}/odd/vote_stream.parquet").select("line").limit(5000).write.mode("append").parquet(folder)
