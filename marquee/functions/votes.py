@@ -18,6 +18,9 @@ VOTE_LINE_TRIM = " \t\r"
 # A trimmed valid line: title id, one or more tabs, a decimal score.
 VOTE_LINE_PATTERN = r"^(tt[0-9]+)\t+([0-9]+(?:\.[0-9]+)?)\z"
 
+# The same for a line as received, so that checking it needs no trimmed copy.
+_RAW_VOTE_LINE = r"^[ \t\r]*tt[0-9]+\t+[0-9]+(?:\.[0-9]+)?[ \t\r]*\z"
+
 
 def trimmed_line(line: Column | str = "line") -> Column:
     col = F.col(line) if isinstance(line, str) else line
@@ -26,7 +29,8 @@ def trimmed_line(line: Column | str = "line") -> Column:
 
 def is_valid_vote_line(line: Column | str = "line") -> Column:
     """True when the line is a well-formed vote; false for null lines."""
-    return F.coalesce(trimmed_line(line).rlike(VOTE_LINE_PATTERN), F.lit(False))
+    col = F.col(line) if isinstance(line, str) else line
+    return F.coalesce(col.rlike(_RAW_VOTE_LINE), F.lit(False))
 
 
 def vote_tconst(line: Column | str = "line") -> Column:

@@ -8,20 +8,42 @@ values are spread evenly; the hot title does not concentrate it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.votes import is_valid_vote_line, trimmed_line
 
 
+def _fields(line: str) -> tuple[Column, Column]:
+    """Title id and score of a well-formed line, of which only the ends need to be cut off, and few lines have any to cut."""
+    bare = F.startswith(F.col(line), F.lit("tt")) & (F.substring(line, -1, 1) > " ")
+    line = F.when(bare, F.col(line)).otherwise(trimmed_line(line))
+    return F.substring_index(line, "\t", 1), F.substring_index(line, "\t", -1).try_cast("double")
+
+
 def parse_votes(feed: DataFrame, *keep: str) -> DataFrame:
     """(seq, ts, tconst, score) and the columns ``keep`` for the well-formed lines of ``feed`` (no de-duplication)."""
-    line = trimmed_line("line")  # of a well-formed line only the ends need to be cut off
-    return feed.where(is_valid_vote_line("line")).select(
-        "seq", "ts", F.substring_index(line, "\t", 1).alias("tconst"), F.substring_index(line, "\t", -1).try_cast("double").alias("score"), *keep
+    tconst, score = _fields("line")
+    return feed.where(is_valid_vote_line("line")).select("seq", "ts", tconst.alias("tconst"), score.alias("score"), *keep)
+
+
+def told_apart(feed: DataFrame, *keep: str) -> DataFrame:
+    """(seq, ts, tconst, score, line) and the columns ``keep`` for all lines of ``feed``, checked once.
+
+    Votes have no ``line``, and malformed lines no ``tconst`` and ``score``.
+    """
+    tconst, score = _fields("line")
+    valid = F.col("valid")
+    return feed.withColumn("valid", is_valid_vote_line("line")).select(
+        "seq", "ts", F.when(valid, tconst).alias("tconst"), F.when(valid, score).alias("score"), F.when(~valid, F.col("line")).alias("line"), *keep
     )
 
 
+def votes_among(lines: DataFrame) -> DataFrame:
+    """The votes of ``told_apart`` lines, as ``parse_votes`` gives them."""
+    return lines.where("tconst is not null").drop("line")
+
+
 def valid_votes(feed: DataFrame) -> DataFrame:
     """(seq, ts, tconst, score): each seq once, well-formed lines only.
 

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.functions.votes import is_valid_vote_line
-from marquee.operators.votes import parse_votes
+from marquee.operators.votes import parse_votes, told_apart, votes_among
 from marquee.sources import vote_log
 from marquee.streaming import panes as pane_ops
 from marquee.streaming import views
@@ -39,19 +38,26 @@ def read_archive(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _parse(lines: DataFrame) -> DataFrame:
-    """(seq, ts, tconst, score, minute, slice) votes of a batch."""
-    return parse_votes(lines, "minute", "slice")
+    """(seq, ts, tconst, score, minute, task) votes of a batch."""
+    return parse_votes(lines, "minute", "task")
 
 
-def _land(lines: DataFrame, votes: DataFrame, batch: int, votes_out: str, quarantine_out: str) -> None:
-    replace_batch(votes.drop("slice"), votes_out, batch)
-    replace_batch(lines.where(~is_valid_vote_line("line")).select("seq", "ts", "line"), quarantine_out, batch)
+def _land(lines: DataFrame, batch: int, votes_out: str, quarantine_out: str) -> None:
+    """Write the votes and the malformed lines of ``told_apart`` lines."""
+    replace_batch(votes_among(lines).drop("task"), votes_out, batch)
+    replace_batch(lines.where("tconst is null").select("seq", "ts", "line"), quarantine_out, batch)
 
 
 def start_ingest(feed: DataFrame, votes_out: str, quarantine_out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Land the parsed votes (seq, ts, tconst, score, minute) and, in a folder of
     their own, the malformed lines (seq, ts, line), from one pass over the feed."""
-    return start_batches(feed, lambda lines, batch: _land(lines, _parse(lines), batch, votes_out, quarantine_out), checkpoint, trigger)
+
+    def write(lines: DataFrame, batch: int) -> None:
+        lines = told_apart(lines, "minute", "task").persist()
+        _land(lines, batch, votes_out, quarantine_out)
+        lines.unpersist()
+
+    return start_batches(feed, write, checkpoint, trigger)
 
 
 def read_landed_votes(spark: SparkSession, out: str) -> DataFrame:
@@ -80,7 +86,7 @@ def read_vote_log(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _add_panes(votes: DataFrame, batch: int, out: str) -> None:
-    panes = pane_ops.sliced_panes(votes, "slice")
+    panes = pane_ops.sliced_panes(votes, "task")
     replace_batch(panes.withColumn("hour", hour_of("minute")), out, batch, by=("hour",))
 
 
@@ -139,11 +145,12 @@ def start_vote_app(feed: DataFrame, titles: DataFrame, root: str, trigger: str |
     out = AppOutputs(root)
 
     def write(lines: DataFrame, batch: int) -> None:
-        votes = _parse(lines).persist()
-        _land(lines, votes, batch, out.votes, out.quarantine)
+        lines = told_apart(lines, "minute", "task").persist()
+        votes = votes_among(lines)
+        _land(lines, batch, out.votes, out.quarantine)
         _log(votes, batch, out.log, vote_log.PERIOD)
         _add_panes(votes, batch, out.panes)
         _publish(votes, batch, out, titles)
-        votes.unpersist()
+        lines.unpersist()
 
     return start_batches(feed, write, out.checkpoint, trigger)

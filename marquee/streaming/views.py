@@ -2,10 +2,10 @@
 
 All windows are epoch-aligned in UTC and half-open, [end - size, end). A pane
 of minute ``m`` belongs to the windows ending at ``m + j`` minutes for
-j = 1..size; each pane is expanded to those ends and the panes are summed per
-(window end, title). A minute and title may have several panes. Rankings take
-the first ``k`` titles per window by mean score descending, then tconst
-ascending, and expand only the panes of titles that can still get there.
+j = 1..size, and the panes are summed per (window end, title). A minute and
+title may have several panes. Rankings take the first ``k`` titles per window
+by mean score descending, then tconst ascending, and form windows only of
+titles that can still get there.
 """
 
 from __future__ import annotations
@@ -66,10 +66,21 @@ def sliding_avg(panes: DataFrame, size_minutes: int = 10) -> DataFrame:
 
 
 def _sliding_avg(panes: DataFrame, size_minutes: int) -> DataFrame:
-    expanded = _expand(panes, size_minutes)
-    return expanded.groupBy("window_end", "tconst").agg(
-        (F.sum("total") / F.sum("n")).alias("avg_score")
+    """Time is cut into blocks as long as a window. A pane lies in windows that end in its own block and in
+    windows that end in the next one, so it goes to two rows of sums, which have one place for each end."""
+    minute = F.floor(F.unix_seconds("minute") / 60)
+    ends = range(1, size_minutes + 1)  # minutes from the start of a block
+    sides = panes.select(
+        "tconst", "n", "total", F.pmod(minute, F.lit(size_minutes)).alias("at"), F.floor(minute / size_minutes).alias("own"), F.explode(F.array(F.lit(0), F.lit(1))).alias("later")
+    )
+    inside = {end: (F.col("at") < end) == (F.col("later") == 0) for end in ends}
+    sums = sides.groupBy((F.col("own") + F.col("later")).alias("block"), "tconst").agg(
+        *[F.sum(F.when(inside[end], F.col(c))).alias(f"{c}_{end}") for end in ends for c in ("total", "n")]
     )
+    windows = F.array(*[F.struct(F.lit(end).alias("end"), F.col(f"total_{end}").alias("total"), F.col(f"n_{end}").alias("n")) for end in ends])
+    filled = sums.select("tconst", "block", F.explode(windows).alias("w")).where("w.n is not null")
+    end = F.timestamp_seconds((F.col("block") * size_minutes + F.col("w.end")) * 60)
+    return filled.select(end.alias("window_end"), "tconst", (F.col("w.total") / F.col("w.n")).alias("avg_score"))
 
 
 def weighted_avg(panes: DataFrame, span_minutes: int = 19) -> DataFrame:

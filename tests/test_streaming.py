@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marquee.operators import votes as batch_votes
 from marquee.streaming import feed as feeds
 from marquee.streaming import jobs, views
-from marquee.streaming.sinks import run_to_end
+from marquee.streaming.sinks import run_to_end, start_batches
 
 PARTS = 4
 
@@ -165,6 +165,33 @@ def test_windows_are_formed_in_tasks_of_bounded_size(spark, monkeypatch):
     assert Counter(ranked.collect()) == Counter(views.rank_per_window(views.sliding_avg(panes)).collect())
 
 
+def test_tasks_of_a_batch_take_equal_shares(spark, monkeypatch):
+    """Made-up lines, two thirds of them within one minute; the batch is not stored before it is written."""
+    monkeypatch.setattr("marquee.streaming.sinks.LINES_PER_TASK", 200)
+    feed_dir, run, shares = _fresh(), _fresh(), []
+    spark.range(6000).selectExpr(
+        "id AS seq", "timestamp_seconds(1772755200 + if(id % 3 = 0, id * 7, id % 60)) AS ts", "'tt1\t5' AS line"
+    ).write.mode("append").parquet(feed_dir)
+
+    def write(lines, batch):
+        assert not lines.is_cached
+        shares.extend(r["count"] for r in lines.groupBy(F.spark_partition_id()).count().collect())
+
+    run_to_end(start_batches(feeds.read_vote_feed(spark, feed_dir), write, f"{run}/ck"))
+    assert sum(shares) == 6000 and len(shares) == 30 and max(shares) < 300
+
+
+def test_sliding_windows_of_any_length_hold_their_panes(spark):
+    """Made-up panes, some before 1970 and some minutes with two panes of a title."""
+    panes = spark.range(400).selectExpr(
+        "timestamp_seconds(60 * ((id * 37) % 150 - 40)) AS minute", "concat('tt', id % 5) AS tconst", "1 + id % 2 AS n", "cast(id % 11 AS double) AS total"
+    )
+    for size in (1, 7, 10):
+        ends = panes.withColumn("j", F.explode(F.sequence(F.lit(1), F.lit(size))))
+        plain = ends.groupBy(F.timestamp_seconds(F.unix_seconds("minute") + 60 * F.col("j")).alias("window_end"), "tconst")
+        _same(views.sliding_avg(panes, size), plain.agg((F.sum("total") / F.sum("n")).alias("avg_score")))
+
+
 def test_lines_without_number_are_never_copies(spark, data_dir):
     folder, run = _fresh(), _fresh()
     spark.read.parquet(f"{data_dir}/odd/vote_stream.parquet").select("line").limit(5000).write.mode("append").parquet(folder)
