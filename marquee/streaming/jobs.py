@@ -118,14 +118,15 @@ def _publish(votes: DataFrame, batch: int, out: AppOutputs, titles: DataFrame) -
     know it even if nothing is left in it.
     """
     spark = votes.sparkSession
-    minutes = votes.select("minute").distinct().persist()
+    minutes = votes.select("minute").distinct().coalesce(1).persist()
     for folder, touched, reach, rank in (
         (out.top3, views.window_ends(minutes, 10), 10, lambda p: views.top_titles(p, titles, 3)),
         (out.trending, views.period_ends(minutes, 15), 30, lambda p: views.trending(p, titles, 15)),
     ):
         needed = views.minutes_before(touched, reach)
         panes = read_hours(spark, out.panes, pane_ops.PANE_SCHEMA, hours_in(needed.select(hour_of("minute").alias("hour"))))
-        near = panes.join(F.broadcast(needed), "minute", "left_semi")
+        seconds = needed.select(F.unix_seconds("minute").alias("second"))  # whole numbers are looked up faster
+        near = panes.join(F.broadcast(seconds), F.unix_seconds("minute") == F.col("second"), "left_semi")
         ranked = rank(near).join(F.broadcast(touched), "window_end", "left_semi")
         replace_batch(ranked.unionByName(touched, allowMissingColumns=True), folder, batch)
     minutes.unpersist()
@@ -135,7 +136,7 @@ def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The newest ranking of every window."""
     rows = spark.read.parquet(folder)
     newest = rows.groupBy("window_end").agg(F.max("batch").alias("batch"))
-    return rows.join(newest, ["window_end", "batch"]).where("tconst is not null").drop("batch")
+    return rows.join(F.broadcast(newest), ["window_end", "batch"]).where("tconst is not null").drop("batch")
 
 
 def start_vote_app(feed: DataFrame, titles: DataFrame, root: str, trigger: str | None = "60 seconds") -> StreamingQuery:

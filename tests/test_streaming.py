@@ -202,3 +202,16 @@ def test_lines_without_number_are_never_copies(spark, data_dir):
     _same(landed.select("tconst", "score"), batch_votes.parse_votes(whole).select("tconst", "score"))
     assert landed.where("minute is null").count() == 0
     assert jobs.read_quarantine(spark, f"{run}/bad").count() + landed.count() == 5000
+
+
+def test_numbers_of_earlier_batches_are_known_by_bits(spark):
+    """Made-up lines in three batches that share some numbers, also negative ones and both ends of a block."""
+    feed_dir, run = _fresh(), _fresh()
+    for condition in ("id % 3 = 0", "id % 2 = 0 OR id IN (-1, 63)", "true"):
+        spark.range(-700, 3000, 1, 1).where(condition).selectExpr(
+            "id AS seq", "timestamp_seconds(1772755200 + id) AS ts", "concat('tt1\t', abs(id)) AS line"
+        ).write.mode("append").parquet(feed_dir)
+        run_to_end(jobs.start_ingest(feeds.read_vote_feed(spark, feed_dir), f"{run}/votes", f"{run}/bad", f"{run}/ck"))
+    landed = jobs.read_landed_votes(spark, f"{run}/votes").select("seq", "score").collect()
+    assert sorted((r["seq"], r["score"]) for r in landed) == [(n, float(abs(n))) for n in range(-700, 3000)]
+    assert spark.read.parquet(f"{run}/ck/seen").count() < 3 * 3700 / 40
