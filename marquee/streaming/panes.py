@@ -31,10 +31,15 @@ def sliced_panes(votes: DataFrame, *slices: str) -> DataFrame:
     return panes.drop(*slices)
 
 
-def dealt_by(panes: DataFrame, key: str) -> DataFrame:
-    """Panes dealt out by title or minute, to tasks of bounded size.
+def tasks_for(panes: DataFrame) -> int:
+    """How many tasks these panes need so that each is of bounded size."""
+    return max(panes.sparkSession.sparkContext.defaultParallelism, panes.count() // PANES_PER_TASK)
+
+
+def dealt_by(panes: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
+    """Panes dealt out by title or minute, to ``tasks`` or as many as they need.
 
     What is summed or ranked by that key afterwards stays within its task.
     """
-    tasks = max(panes.sparkSession.sparkContext.defaultParallelism, panes.count() // PANES_PER_TASK)
+    tasks = tasks or tasks_for(panes)
     return panes.select("minute", "tconst", "n", "total").repartition(tasks, key)

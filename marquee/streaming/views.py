@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.streaming.panes import dealt_by
+from marquee.streaming.panes import dealt_by, tasks_for
 
 # How many of a minute's best panes name the titles that set the marks of a ranking, for each place.
 PACE_SETTERS = 8
@@ -119,11 +119,12 @@ def _best(
     def panes_of(ids: DataFrame) -> DataFrame:
         ids = ids.localCheckpoint()
         theirs = panes.join(F.broadcast(ids) if ids.count() <= FEW_TITLES else ids, "tconst", "left_semi")
-        return dealt_by(theirs, "tconst")  # a task that reads panes may hold far more than it could form windows of
+        return dealt_by(theirs, "tconst", tasks)  # a task that reads panes may hold far more than it could form windows of
 
+    tasks = tasks_for(panes)  # enough for some of them too, which are not counted again
     mean = F.col("total") / F.col("n")
     best_first = Window.partitionBy("minute").orderBy(F.desc("mean"), "tconst")
-    good = dealt_by(panes, "minute").select("minute", "tconst", mean.alias("mean")).withColumn("place", F.row_number().over(best_first))
+    good = dealt_by(panes, "minute", tasks).select("minute", "tconst", mean.alias("mean")).withColumn("place", F.row_number().over(best_first))
     setters = known(good.where(F.col("place") <= PACE_SETTERS * k).select("tconst").distinct())
     marks = rank_per_window(averages(panes_of(setters), minutes), k).where(F.col("rank") == k)
     # A pane counts in several windows; the lowest of their marks holds. Where one has fewer than k titles, none does.

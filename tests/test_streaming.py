@@ -215,3 +215,17 @@ def test_numbers_of_earlier_batches_are_known_by_bits(spark):
     landed = jobs.read_landed_votes(spark, f"{run}/votes").select("seq", "score").collect()
     assert sorted((r["seq"], r["score"]) for r in landed) == [(n, float(abs(n))) for n in range(-700, 3000)]
     assert spark.read.parquet(f"{run}/ck/seen").count() < 3 * 3700 / 40
+
+
+def test_a_ranking_counts_panes_once(spark, monkeypatch):
+    """Made-up panes; what is left of them is dealt out without being read for another count."""
+    panes = spark.range(0, 3000, 1, 3).selectExpr(
+        "timestamp_seconds(1772755200 + 60 * (id % 100)) AS minute", "concat('tt', id % 30) AS tconst", "1L AS n", "cast(id % 7 AS double) AS total"
+    )
+    counted = []
+    monkeypatch.setattr("marquee.streaming.panes.PANES_PER_TASK", 50)
+    monkeypatch.setattr(type(panes), "count", lambda df, count=type(panes).count: counted.append(df.columns) or count(df))
+    ranked = views.top_ids(panes)
+    monkeypatch.undo()
+    assert counted.count(["minute", "tconst", "n", "total"]) == 1
+    assert Counter(ranked.collect()) == Counter(views.rank_per_window(views.sliding_avg(panes)).collect())
