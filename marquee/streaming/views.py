@@ -171,20 +171,19 @@ def trending(panes: DataFrame, titles: DataFrame, period_minutes: int = 15) -> D
     """(window_end, tconst, primary_title, n): known titles with strictly more
     votes in a period than in the one before; a silent period counts 0.
 
-    Each period count is sent to its own period as the current count and to
-    the next period as the previous one; one aggregation pairs them, so the
-    state per title is two counts however long the title stays silent.
+    Each pane counts for its own period and, as the previous count, for the
+    next one; one aggregation sums both, so the state per title is two counts
+    however long the title stays silent.
     """
-    counts = period_counts(panes, period_minutes)
+    end, none = _period_end("minute", period_minutes), F.lit(0).cast("bigint")
     sides = F.explode(F.array(
-        F.struct(F.col("window_end").alias("end"), F.col("n").alias("cur"), F.lit(0).cast("bigint").alias("prev")),
-        F.struct(_plus_minutes("window_end", period_minutes).alias("end"), F.lit(0).cast("bigint").alias("cur"),
-                 F.col("n").alias("prev")),
+        F.struct(end.alias("end"), F.col("n").alias("cur"), none.alias("prev")),
+        F.struct(_plus_minutes(end, period_minutes).alias("end"), none.alias("cur"), F.col("n").alias("prev")),
     ))
-    paired = counts.select("tconst", sides.alias("s")).groupBy(F.col("s.end").alias("window_end"), "tconst").agg(
+    counts = dealt_by(panes, "tconst").select("tconst", sides.alias("s")).groupBy(F.col("s.end").alias("window_end"), "tconst").agg(
         F.sum("s.cur").alias("n"), F.sum("s.prev").alias("prev")
     )
-    rising = paired.where(F.col("n") > F.col("prev"))
+    rising = counts.where(F.col("n") > F.col("prev"))
     return rising.join(titles.select("tconst", "primary_title"), "tconst").select(
         "window_end", "tconst", "primary_title", "n"
     )

@@ -229,3 +229,14 @@ def test_a_ranking_counts_panes_once(spark, monkeypatch):
     monkeypatch.undo()
     assert counted.count(["minute", "tconst", "n", "total"]) == 1
     assert Counter(ranked.collect()) == Counter(views.rank_per_window(views.sliding_avg(panes)).collect())
+
+
+def test_trending_sums_both_periods_at_once(spark):
+    """Made-up panes: a title that rises, falls, stays silent for a period and returns, in several panes a minute."""
+    votes = {0: 2, 1: 3, 2: 3, 4: 1, 5: 1}
+    rows = [(900 * period + 60 * (i % 15), "tt1", 1, 5.0) for period, n in votes.items() for i in range(n)]
+    panes = spark.createDataFrame(rows, "at long, tconst string, n long, total double").selectExpr("timestamp_seconds(at) AS minute", "tconst", "n", "total")
+    titles = spark.createDataFrame([("tt1", "T")], "tconst string, primary_title string")
+    rising = views.trending(panes, titles)
+    assert sorted((int(r["window_end"].timestamp()) // 900 - 1, r["n"]) for r in rising.select("window_end", "n").collect()) == [(0, 2), (1, 3), (4, 1)]
+    assert rising._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
