refresh_person_profiles: read the vote log once a night

Symptom: Folding the vote log into the ratings read every logged vote twice.
Evidence: The second read, 9.8 million rows and 309 MB in 9.1 task seconds, served only to note the names of the applied log files.
Fix: The names now come from the file list that Spark makes before it reads the log, so votes are read only to be added up.
Effect: at 1 GB of input CPU 1656 -> 1793 s, shuffle 6.55 -> 6.55 GB, spill 0.00 -> 0.00 GB, read 8.80 -> 5.70 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 8532 -> 7941 s, shuffle 43.06 -> 43.06 GB, spill 4.61 -> 4.61 GB, read 53.73 -> 34.76 GB, longest task 109 -> 99 s, peak JVM execution memory of a task 956 -> 956 MB; with hot keys, at 1 GB of input CPU 1661 -> 1476 s, shuffle 5.75 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 8.72 -> 5.62 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -9,6 +9,7 @@ back-fills. Readers see all folders as one table, and a filter on
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +57,12 @@ def logged_files(spark: SparkSession, root: str) -> DataFrame:
     return df.select("tconst", "score", F.col("_metadata.file_name").alias("file"))
 
 
+def file_names(logged: DataFrame) -> DataFrame:
+    """(file): the names of the files behind ``logged_files`` votes, from the list that Spark made before reading them."""
+    names = sorted({path.rsplit("/", 1)[-1] for path in logged.inputFiles()})  # one task's files share a name in all periods
+    return logged.sparkSession.createDataFrame(pa.table({"file": pa.array(names, pa.string())}))
+
+
 def scan_vote_logs(spark: SparkSession, root: str, keep_period: bool = False) -> DataFrame:
     """Every period folder under ``root`` as one (tconst, score, minute) table."""
     df = spark.read.options(**LOG_OPTIONS).option("mode", "FAILFAST").schema(VOTE_LOG_SCHEMA).csv(root)

@@ -110,6 +110,26 @@ def test_a_log_is_never_applied_twice(spark):
     assert {tuple(r) for r in third.collect()} == {("tt1", 6.0, 5), ("tt2", 5.0, 7)}
 
 
+def test_applied_files_are_named_without_reading_votes(spark, tmp_path):
+    from marquee.plans.votes import fold_log
+    from marquee.sources import vote_log
+
+    # Made-up log: a file with blanks and a percent sign in its name, and one without votes.
+    folder = tmp_path / "log" / "period=2026-03-06T10-10"
+    folder.mkdir(parents=True)
+    (folder / "by hand 100%20.csv").write_text("tt1\t2.0\t2026-03-06T10:05\ntt1\t2.0\t2026-03-06T10:06\n")
+    (folder / "no votes.csv").write_text("")
+    log, run = f"file://{tmp_path}/log", f"file://{tmp_path}"
+    logged = vote_log.logged_files(spark, log)
+    names = vote_log.file_names(logged)
+    assert "FileScan" not in names._jdf.queryExecution().executedPlan().toString()
+    assert {r["file"] for r in logged.collect()} < {r["file"] for r in names.collect()}
+    stored = spark.createDataFrame([("tt1", 8.0, 2)], "tconst string, average_rating double, num_votes bigint")
+    first = fold_log(stored, log, f"{run}/1", keep_unvoted=True)
+    again = fold_log(first, log, f"{run}/2", keep_unvoted=True, previous=f"{run}/1")
+    assert [tuple(r) for r in first.collect()] == [tuple(r) for r in again.collect()] == [("tt1", 5.0, 4)]
+
+
 def test_busiest_people_report_how_many_act(spark, data_dir):
     from marquee.plans import credits
 
