@@ -87,6 +87,26 @@ def test_nightly_refresh_equals_a_full_rebuild(spark):
     assert sorted(map(str, full.collect())) == sorted(map(str, spark.read.parquet(f"{run}/2/profiles").select(*full.columns).collect()))
 
 
+def test_title_refresh_reads_the_vote_log_once(spark, tmp_path, monkeypatch):
+    root, log = _catalogue(spark), tmp_path / "log"
+    fixture.vote_feed(spark).write.parquet(catalog.table_path(root, "vote_stream"))
+    write_log, write_ratings = votes.write_vote_log, tsv.sink_tsv
+
+    def write_ratings_and_lose_the_log(*args, **options):
+        write_ratings(*args, **options)
+        for file in log.rglob("*.csv"):
+            file.unlink()
+
+    monkeypatch.setattr(votes, "write_vote_log", lambda spark, root: write_log(spark, root, f"file://{log}"))
+    monkeypatch.setattr(tsv, "sink_tsv", write_ratings_and_lose_the_log)
+    table = {r["tconst"]: r for r in votes.title_table_rating_refresh(spark, root).collect()}
+    assert not list(log.rglob("*.csv"))
+    assert {t: r["average_rating"] for t, r in table.items()} == {
+        "tt1": pytest.approx(120 / 14), "tt2": pytest.approx(262 / 34), "tt3": 9.5, "tt4": 8.0, "tt5": None, "tt6": 9.9,
+    }
+    assert table["tt2"]["primary_title"] == '"Beta' and table["tt6"]["primary_title"] is None
+
+
 def test_bucketed_tables_join_without_shuffling_credits(spark, data_dir):
     spark.sql("CREATE DATABASE IF NOT EXISTS films LOCATION '%s'" % new_run_dir(spark, "films"))
     small = f"{data_dir}/sf0.001"
